@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import pct_change, ratio
-from orderlake.operators.selection import Selection, apply_selection, previous_period
+from orderlake.operators.selection import SALES_LINES_SQL, SELECTED_LINES_SQL, Selection, apply_selection
 from orderlake.schemas import TOTAL
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
@@ -314,3 +314,136 @@ def compare_periods(sales: DataFrame, selection: Selection, min_date: DataFrame
             pct_change(cur[m], previous_value).alias("change_pct"),
         ))
     return folded.select(F.explode(F.array(*rows)).alias("_m")).select("_m.*")
+
+
+# Reference SQL (DuckDB) over the warehouse tables, for the default selection.
+
+_LINES = f"({SELECTED_LINES_SQL})"
+
+KPIS_SQL = f"""
+SELECT orders, customers, items, revenue, profit,
+       CASE WHEN revenue = 0 THEN 0 ELSE profit::DOUBLE / revenue::DOUBLE END * 100 AS margin,
+       CASE WHEN orders = 0 THEN 0 ELSE revenue::DOUBLE / orders END AS aov,
+       avg_discount
+FROM (
+  SELECT count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers,
+         COALESCE(sum(quantity), 0)::BIGINT AS items, COALESCE(sum(sales_amount), 0)::DECIMAL(24,4) AS revenue,
+         COALESCE(sum(profit), 0)::DECIMAL(24,4) AS profit,
+         COALESCE(sum(discount)::DOUBLE / count(discount), 0) AS avg_discount
+  FROM {_LINES}
+)
+"""
+
+DAILY_TREND_SQL = f"""
+SELECT order_date, orders, revenue, profit, revenue::DOUBLE / orders AS aov FROM (
+  SELECT order_date, count(DISTINCT order_id)::BIGINT AS orders, sum(sales_amount)::DECIMAL(24,4) AS revenue,
+         sum(profit)::DECIMAL(24,4) AS profit
+  FROM {_LINES} GROUP BY order_date
+)
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+SELECT product_name, category, sub_category, sum(quantity)::BIGINT AS units_sold,
+       sum(sales_amount)::DECIMAL(24,4) AS revenue, sum(profit)::DECIMAL(24,4) AS profit,
+       sum(discount)::DOUBLE / count(discount) AS avg_discount
+FROM {_LINES}
+WHERE product_name IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL
+GROUP BY product_name, category, sub_category
+"""
+
+CUSTOMER_PERFORMANCE_SQL = f"""
+SELECT customer_id, customer_name, city, state, count(DISTINCT order_id)::BIGINT AS orders,
+       sum(sales_amount)::DECIMAL(24,4) AS revenue, sum(profit)::DECIMAL(24,4) AS profit
+FROM {_LINES}
+WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL
+GROUP BY customer_id, customer_name, city, state
+"""
+
+
+def _breakdown_sql(key: str, with_profit: bool, with_orders: bool) -> str:
+    cols = ["sum(sales_amount)::DECIMAL(24,4) AS revenue"]
+    if with_profit:
+        cols.append("sum(profit)::DECIMAL(24,4) AS profit")
+    if with_orders:
+        cols.append("count(DISTINCT order_id)::BIGINT AS orders")
+    return f"SELECT {key}, {', '.join(cols)} FROM {_LINES} WHERE {key} IS NOT NULL GROUP BY {key}"
+
+
+BY_SEGMENT_SQL = _breakdown_sql("segment", True, False)
+BY_REGION_SQL = _breakdown_sql("region", True, False)
+BY_SHIP_MODE_SQL = _breakdown_sql("ship_mode", False, True)
+BY_CATEGORY_SQL = _breakdown_sql("category", True, True)
+BY_STATE_SQL = _breakdown_sql("state", True, True)
+
+LEADERS_SQL = f"""
+SELECT dimension, value, revenue FROM (
+  SELECT dimension, value, revenue, row_number() OVER (PARTITION BY dimension ORDER BY revenue DESC, value ASC) AS rn
+  FROM (
+    SELECT 'category' AS dimension, category AS value, sum(sales_amount)::DECIMAL(24,4) AS revenue FROM {_LINES} WHERE category IS NOT NULL GROUP BY category
+    UNION ALL SELECT 'day', strftime(order_date, '%Y-%m-%d'), sum(sales_amount)::DECIMAL(24,4) FROM {_LINES} WHERE order_date IS NOT NULL GROUP BY order_date
+    UNION ALL SELECT 'state', state, sum(sales_amount)::DECIMAL(24,4) FROM {_LINES} WHERE state IS NOT NULL GROUP BY state
+    UNION ALL SELECT 'segment', segment, sum(sales_amount)::DECIMAL(24,4) FROM {_LINES} WHERE segment IS NOT NULL GROUP BY segment
+  )
+) WHERE rn = 1
+"""
+
+TOP_N_PRODUCTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, product_name, category, sub_category)::INTEGER AS rank,
+       product_name, category, sub_category, units_sold, revenue, profit, avg_discount
+FROM ({PRODUCT_PERFORMANCE_SQL}) QUALIFY rank <= 10
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY revenue DESC, customer_id, customer_name, city, state)::INTEGER AS rank, *
+  FROM ({CUSTOMER_PERFORMANCE_SQL}) QUALIFY rank <= 10
+),
+total AS (SELECT sum(sales_amount) AS t FROM {_LINES})
+SELECT rank, customer_id, customer_name, city, state, orders, revenue, profit,
+       CASE WHEN COALESCE(total.t, 0) = 0 THEN 0
+            ELSE (sum(revenue) OVER ())::DOUBLE / total.t::DOUBLE * 100 END AS customer_concentration
+FROM ranked, total
+"""
+
+STATE_LEADERBOARD_SQL = f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, state)::INTEGER AS rank, state, revenue, profit, orders
+FROM ({BY_STATE_SQL}) QUALIFY rank <= 15
+"""
+
+
+def _period_sql(start: str, end: str) -> str:
+    return f"""SELECT count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+         COALESCE(sum(sales_amount), 0) AS revenue, COALESCE(sum(profit), 0) AS profit, count(*) AS lines
+  FROM ({SALES_LINES_SQL}) WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}'"""
+
+
+def _metric_rows(p: str) -> dict[str, str]:
+    return {
+        "revenue": f"{p}.revenue::DOUBLE",
+        "profit": f"{p}.profit::DOUBLE",
+        "orders": f"{p}.orders::DOUBLE",
+        "customers": f"{p}.customers::DOUBLE",
+        "margin": f"CASE WHEN {p}.revenue = 0 THEN 0 ELSE {p}.profit::DOUBLE / {p}.revenue::DOUBLE * 100 END",
+        "aov": f"CASE WHEN {p}.orders = 0 THEN 0 ELSE {p}.revenue::DOUBLE / {p}.orders END",
+    }
+
+
+# The default comparison: 2023 against the 365 days before it.
+COMPARE_PERIODS_SQL = f"""
+WITH cur AS ({_period_sql('2023-01-01', '2023-12-31')}),
+prv AS ({_period_sql('2022-01-01', '2022-12-31')}),
+bounds AS (SELECT min(order_date) AS min_date FROM fact_orders),
+flags AS (SELECT prv.lines > 0 AND (bounds.min_date IS NULL OR DATE '2022-01-01' >= bounds.min_date) AS has_prev FROM prv, bounds),
+rows AS (
+{chr(10).join(
+    ("  " if i == 0 else "  UNION ALL ")
+    + f"SELECT '{m}' AS metric, {c} AS current, CASE WHEN flags.has_prev THEN {p} END AS previous FROM cur, prv, flags"
+    for i, (m, c, p) in enumerate(
+        (m, _metric_rows('cur')[m], _metric_rows('prv')[m]) for m in COMPARED_METRICS
+    )
+)}
+)
+SELECT metric, current, previous,
+       CASE WHEN previous IS NULL OR previous = 0 THEN NULL ELSE (current - previous) / previous * 100 END AS change_pct
+FROM rows
+"""

@@ -107,3 +107,95 @@ def feed_rejects(scanned: DataFrame) -> DataFrame:
         received.alias(RECEIVED_AT),
         F.col(_REASON).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) stating the same rules over a table named order_feed.
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _whitespace_sql() -> str:
+    from orderlake.functions.text import UNICODE_WHITESPACE
+
+    return "(" + " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE) + ")"
+
+
+def _feed_ctes(source: str = "order_feed") -> str:
+    from orderlake.schemas import NULL_TOKENS
+
+    ws = _whitespace_sql()
+    tokens = _sql_list(NULL_TOKENS)
+    scanned = ",\n    ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}" for c in FEED_COLUMNS)
+
+    def date(c):
+        t = f"trim({c}, {ws})"
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%m/%d/%Y')::DATE "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({t}, '%Y-%m-%d')::DATE END"
+        )
+
+    def money(c, t):
+        return f"TRY_CAST(round_even(TRY_CAST({c} AS DECIMAL(38,18)), 4) AS {t})"
+
+    any_null = " OR ".join(f"{c} IS NULL" for c in FEED_COLUMNS)
+    return f"""scanned AS (
+  SELECT
+    {scanned},
+    received_at
+  FROM {source}
+),
+typed AS (
+  SELECT *,
+    {date('order_date')} AS _order_date,
+    {date('ship_date')} AS _ship_date,
+    {money('sales', 'DECIMAL(14,4)')} AS _sales,
+    {money('profit', 'DECIMAL(14,4)')} AS _profit,
+    TRY_CAST(trunc(TRY_CAST(quantity AS DECIMAL(38,18))) AS INTEGER) AS _quantity,
+    COALESCE({money('discount', 'DECIMAL(6,4)')}, 0::DECIMAL(6,4)) AS _discount
+  FROM scanned
+),
+classified AS (
+  SELECT *,
+    CASE WHEN {any_null} THEN 'missing_value'
+         WHEN _order_date IS NULL OR _ship_date IS NULL THEN 'bad_date'
+         WHEN _sales IS NULL OR _profit IS NULL OR _quantity IS NULL THEN 'bad_number'
+         WHEN _sales <= 0 THEN 'non_positive_sales' END AS reason
+  FROM typed
+)"""
+
+
+def _clean_select(with_received_at: bool) -> str:
+    ws = _whitespace_sql()
+    cols = []
+    for f in CLEAN_LINE.fields:
+        n = f.name
+        if n == "row_id":
+            cols.append("CAST(row_id AS BIGINT) AS row_id")
+        elif n in ("order_date", "ship_date", "sales", "profit", "quantity", "discount"):
+            cols.append(f"_{n} AS {n}")
+        elif n in TRIMMED_COLUMNS:
+            cols.append(f"trim({n}, {ws}) AS {n}")
+        else:
+            cols.append(n)
+    if with_received_at:
+        cols.append("received_at")
+    return "SELECT " + ", ".join(cols) + " FROM classified WHERE reason IS NULL"
+
+
+FEED_CTES = _feed_ctes()
+
+
+def clean_lines_cte(source: str = "order_feed") -> str:
+    """CTE chain over ``source`` ending in clean and clean_arrivals (with received_at)."""
+    return f"{_feed_ctes(source)},\nclean AS ({_clean_select(False)}),\nclean_arrivals AS ({_clean_select(True)})"
+
+
+# CTE chain ending in clean (clean lines) and clean_arrivals (with received_at).
+CLEAN_LINES_CTE = clean_lines_cte()
+
+SCAN_FEED_SQL = f"WITH {FEED_CTES} SELECT * FROM scanned"
+
+CLEAN_LINES_SQL = f"WITH {CLEAN_LINES_CTE} SELECT * FROM clean"
+
+FEED_REJECTS_SQL = f"WITH {FEED_CTES} SELECT row_id, order_id, received_at, reason FROM classified WHERE reason IS NOT NULL"

@@ -138,3 +138,34 @@ def filter_choices(orders: DataFrame, products: DataFrame) -> DataFrame:
     from_orders = orders.select(*dims).unpivot([], dims, "dimension", "value")
     from_products = products.select(F.lit("category").alias("dimension"), F.col("category").alias("value"))
     return from_orders.unionByName(from_products).where(F.col("value").isNotNull()).distinct()
+
+
+# Reference SQL (DuckDB) over the warehouse tables.
+
+SALES_LINES_SQL = """
+SELECT o.order_id, o.order_date, o.ship_mode, o.segment, o.region, o.city, o.state, o.customer_id,
+       c.customer_name, p.category, p.sub_category, p.product_id, p.product_name,
+       i.sales_amount, i.quantity, i.discount, i.profit
+FROM fact_order_items i
+JOIN fact_orders o ON o.order_id = i.order_id
+JOIN dim_customers c ON c.customer_id = o.customer_id
+JOIN dim_products p ON p.product_id = i.product_id
+"""
+
+# The default selection: the whole date range, no lists.
+SELECTED_LINES_SQL = f"SELECT * FROM ({SALES_LINES_SQL}) WHERE order_date IS NOT NULL"
+
+# The year before the default comparison period (2023-01-01 to 2023-12-31).
+PREVIOUS_PERIOD_LINES_SQL = f"SELECT * FROM ({SALES_LINES_SQL}) WHERE order_date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'"
+
+DATE_BOUNDS_SQL = "SELECT min(order_date) AS min_date, max(order_date) AS max_date FROM fact_orders"
+
+FILTER_CHOICES_SQL = """
+SELECT DISTINCT dimension, value FROM (
+  SELECT 'city' AS dimension, city AS value FROM fact_orders
+  UNION ALL SELECT 'segment', segment FROM fact_orders
+  UNION ALL SELECT 'region', region FROM fact_orders
+  UNION ALL SELECT 'ship_mode', ship_mode FROM fact_orders
+  UNION ALL SELECT 'category', category FROM dim_products
+) WHERE value IS NOT NULL
+"""
