@@ -1,27 +1,21 @@
 """Streaming daily sales that follow corrections and late lines.
 
 Feed lines arrive in versions: a correction re-sends a row_id with new
-amounts, and the newest version must replace the earlier one in the totals.
-Spark's streaming aggregates cannot retract a row, so a stateful step keyed
-by row_id (``applyInPandasWithState``) keeps each line's current version and
-emits signed changes: -1 for the version it replaces, +1 for the new one.
-A streaming aggregate then sums those changes per (order_date, order_id),
-and each micro-batch's updated groups are appended to a log keyed by batch
-id. The daily result takes each group's latest state from the log. All state
-lives in the checkpoint, so a stopped query resumes where it left off.
+amounts, and only the newest version may count. A streaming aggregate keyed
+by row_id keeps each line's newest version in the state store (``min_by``
+over the ordering key, all in the JVM) and, in update mode, emits the lines
+whose newest version changed in a micro-batch. Each micro-batch appends those
+versions to a log folder named by its batch id; a replayed batch finds its
+folder committed and adds nothing. The daily result applies the same
+ordering to the log, so it is exact whatever the arrival order, and it is a
+plain batch aggregate that scales with the log. Late lines (any delay after
+their order date) simply join their day.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.operators.cleaning import _REASON, classify_lines
 from orderlake.operators.incremental import NEWEST_LINES_CTE
@@ -31,75 +25,33 @@ from orderlake.sources.feed import scan_feed
 from orderlake.sources.warehouse import _fs, table_path
 from orderlake.streaming.source import read_feed_stream
 
-# Fields of a line version that decide which version is newest and what it adds.
-VERSION_FIELDS = ["received_at", "sales", "quantity", "discount", "profit", "order_id", "product_id", "order_date"]
-
-_VERSION_SCHEMA = T.StructType([
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("sales", T.DecimalType(14, 4)),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("discount", T.DecimalType(6, 4)),
-    T.StructField("profit", T.DecimalType(14, 4)),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("order_date", T.DateType()),
-])
-
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("sales", T.DecimalType(14, 4)),
-    T.StructField("profit", T.DecimalType(14, 4)),
-])
-
-
-def _newer(a: tuple, b: tuple) -> bool:
-    """True when version ``a`` wins over ``b``: later arrival, then smaller amounts and ids."""
-    if a[0] != b[0]:
-        return a[0] > b[0]
-    return a[1:7] < b[1:7]
-
-
-def newest_version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed changes for one row_id: retract the version it held, add the newest one."""
-    best = tuple(state.get) if state.exists else None
-    held = best
-    for pdf in batches:
-        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            if best is None or _newer(row, best):
-                best = row
-    if best is None or best == held:
-        return
-    out = []
-    if held is not None:
-        out.append((-1, held[7], held[5], held[2], held[1], held[4]))
-    out.append((1, best[7], best[5], best[2], best[1], best[4]))
-    state.update(best)
-    yield pd.DataFrame(out, columns=[f.name for f in _DELTA_SCHEMA.fields])
-
-
-def daily_change_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per (order_date, order_id): running lines, units, revenue and profit, as an update stream."""
-    # Ship the stateful function with its helpers by value, so Python workers
-    # need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    scanned = scan_feed(read_feed_stream(spark, feed_path, max_files_per_trigger))
-    clean = classify_lines(scanned).where(F.col(_REASON).isNull()).select("row_id", *VERSION_FIELDS)
-    changes = clean.groupBy("row_id").applyInPandasWithState(
-        newest_version_changes,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_VERSION_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+# What a line version contributes to its day.
+VALUE_FIELDS = ["order_date", "order_id", "quantity", "sales", "profit"]
+
+
+def version_order() -> Column:
+    """Smaller is newer: latest arrival first, then the smallest amounts and ids."""
+    return F.struct(
+        (-F.unix_micros(F.col(RECEIVED_AT))).alias("arrival"),
+        "sales", "quantity", "discount", "profit", "order_id", "product_id",
+    )
+
+
+def newest_per_line(lines: DataFrame) -> DataFrame:
+    """The newest version of each row_id, as (row_id, version struct, ordering key)."""
+    return lines.groupBy("row_id").agg(
+        F.min_by(F.struct(*VALUE_FIELDS), F.col("_order")).alias("v"),
+        F.min("_order").alias("_order"),
     )
-    return changes.groupBy("order_date", "order_id").agg(
-        F.sum("sign").alias("lines"),
-        F.sum(F.col("sign") * F.col("quantity")).alias("units"),
-        F.sum(F.col("sign") * F.col("sales")).alias("revenue"),
-        F.sum(F.col("sign") * F.col("profit")).alias("profit"),
+
+
+def newest_version_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Update stream of (row_id, newest version) for lines whose newest version changed."""
+    scanned = scan_feed(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    clean = classify_lines(scanned).where(F.col(_REASON).isNull()).select(
+        "row_id", *VALUE_FIELDS, "discount", "product_id", RECEIVED_AT
     )
+    return newest_per_line(clean.withColumn("_order", version_order()))
 
 
 def _append_batch(log_root: str):
@@ -118,9 +70,9 @@ def _append_batch(log_root: str):
 def run_daily_sales(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None,
                     trigger: dict | None = None) -> str:
     """Process everything available, resuming from ``root``'s checkpoint, then stop."""
-    log_root = f"{root}/order_day_log"
+    log_root = f"{root}/line_versions"
     q = (
-        daily_change_stream(spark, feed_path, max_files_per_trigger)
+        newest_version_stream(spark, feed_path, max_files_per_trigger)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/daily")
         .foreachBatch(_append_batch(log_root))
@@ -132,15 +84,14 @@ def run_daily_sales(spark: SparkSession, feed_path: str, root: str, max_files_pe
 
 
 def daily_from_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """Daily sales from the latest state of each (order_date, order_id) in the log."""
+    """Per order_date: lines, distinct orders, units, revenue and profit of each line's newest version."""
     log = spark.read.parquet(log_root)
-    w = Window.partitionBy("order_date", "order_id").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & (F.col("lines") > 0))
-    return latest.groupBy("order_date").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast(TOTAL).alias("revenue"),
+    newest = log.groupBy("row_id").agg(F.min_by("v", "_order").alias("v")).select("v.*")
+    return newest.groupBy("order_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("sales").cast(TOTAL).alias("revenue"),
         F.sum("profit").cast(TOTAL).alias("profit"),
     )
 
