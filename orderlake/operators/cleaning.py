@@ -47,22 +47,32 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
     """Scanned feed rows with typed values and ``_reject_reason`` (NULL when kept).
 
     Keeps the raw text of ``row_id`` and ``order_id`` and ``received_at`` when present.
+    Each value is parsed once, in its own projection, and the reason is derived
+    from the parsed columns, so the generated code stays small.
     """
     typed = _typed_columns()
     any_null = F.lit(False)
     for c in FEED_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    bad_date = typed["order_date"].isNull() | typed["ship_date"].isNull()
-    bad_number = typed["sales"].isNull() | typed["profit"].isNull() | typed["quantity"].isNull()
+    parsed = scanned.select(
+        *scanned.columns,
+        *[col.alias(f"_t_{name}") for name, col in typed.items()],
+        any_null.alias("_any_null"),
+    )
+
+    def t(name):
+        return F.col(f"_t_{name}")
+
     reason = (
-        F.when(any_null, F.lit(REASONS[0]))
-        .when(bad_date, F.lit(REASONS[1]))
-        .when(bad_number, F.lit(REASONS[2]))
-        .when(typed["sales"] <= 0, F.lit(REASONS[3]))
+        F.when(F.col("_any_null"), F.lit(REASONS[0]))
+        .when(t("order_date").isNull() | t("ship_date").isNull(), F.lit(REASONS[1]))
+        .when(t("sales").isNull() | t("profit").isNull() | t("quantity").isNull(), F.lit(REASONS[2]))
+        .when(t("sales") <= 0, F.lit(REASONS[3]))
     )
+    with_reason = parsed.withColumn(_REASON, reason)
     row_id_int = F.col("row_id").try_cast("bigint")
     row_id = F.when(
-        reason.isNotNull() | row_id_int.isNotNull(),
+        F.col(_REASON).isNotNull() | row_id_int.isNotNull(),
         row_id_int,
     ).otherwise(F.raise_error(F.concat(F.lit("row_id is not an integer: "), F.col("row_id"))).cast("bigint"))
     out = []
@@ -71,7 +81,7 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
         if name == "row_id":
             out.append(row_id.alias(name))
         elif name in typed:
-            out.append(typed[name].alias(name))
+            out.append(t(name).alias(name))
         elif name in TRIMMED_COLUMNS:
             out.append(unicode_trim(name).alias(name))
         else:
@@ -79,8 +89,8 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
     out.append(F.col("row_id").alias("_raw_row_id"))
     if RECEIVED_AT in scanned.columns:
         out.append(F.col(RECEIVED_AT))
-    out.append(reason.alias(_REASON))
-    return scanned.select(*out)
+    out.append(F.col(_REASON))
+    return with_reason.select(*out)
 
 
 def clean_lines(scanned: DataFrame, keep_received_at: bool = False) -> DataFrame:

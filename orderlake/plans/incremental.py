@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cleaning
 from orderlake.operators.incremental import newest_feed_lines, refresh_orders, upsert_items
-from orderlake.session import new_work_dir
+from orderlake.session import materialize, new_work_dir
 from orderlake.sources.feed import read_feed, scan_feed
 from orderlake.sources.warehouse import VersionedStore, read_table, table_path
 
@@ -48,7 +48,7 @@ def incremental_order_refresh(spark: SparkSession, location: str, target_root: s
     else:
         items = read_table(spark, location, "fact_order_items")
         orders = read_table(spark, location, "fact_orders")
-    newest = _newest(spark, location)
+    newest = materialize(spark, _newest(spark, location), "newest_feed_lines")
     version = store.new_version()
     store.write(version, {"fact_order_items": upsert_items(items, newest)})
     upserted = store.read("fact_order_items", version)

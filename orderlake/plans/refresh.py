@@ -17,7 +17,7 @@ from orderlake.operators import cleaning, marts, metrics, quality
 from orderlake.operators.marts import CUSTOMER_SUMMARY_SQL, DAILY_SALES_SQL, TOP_PRODUCTS_SQL
 from orderlake.operators.model import MODEL_ORDERS_CTE, Model, build_model
 from orderlake.schemas import BASE_TABLES, CLEAN_LINE, TOTAL
-from orderlake.session import new_work_dir
+from orderlake.session import materialize, new_work_dir
 from orderlake.sources import files
 from orderlake.sources.feed import read_feed, scan_feed
 from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
@@ -225,7 +225,7 @@ def clean_feed_export(spark: SparkSession, location: str, export_root: str | Non
     """
     root = export_root or new_work_dir(spark, "export")
     store = VersionedStore(spark, root)
-    lines = cleaning.clean_lines(scan_feed(read_feed(spark, table_path(location, "order_feed"))))
+    lines = materialize(spark, cleaning.clean_lines(scan_feed(read_feed(spark, table_path(location, "order_feed")))), "clean_lines")
     tables = build_model(lines).tables()
     version = export_clean_csv(store, tables)
     counts = {
@@ -280,7 +280,7 @@ def warehouse_database_load(
     used. Returns (table_name, rows) counted in the target afterwards.
     """
     url = url or f"jdbc:derby:memory:orderlake_{uuid.uuid4().hex};create=true"
-    lines = cleaning.clean_lines(scan_feed(read_feed(spark, table_path(location, "order_feed"))))
+    lines = materialize(spark, cleaning.clean_lines(scan_feed(read_feed(spark, table_path(location, "order_feed")))), "clean_lines")
     tables = build_model(lines).tables()
     validate_keys(tables)
     replace_tables_jdbc(spark, tables, url, properties)

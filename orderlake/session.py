@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for these jobs should carry: adaptive execution with
 # partition coalescing and skew-join splitting, UTC timestamps, no UI.
@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder under the checkpoint root that no other run uses."""
     return f"{checkpoint_root(spark)}/orderlake/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    For inputs that several outputs of one job read: the work runs once,
+    lineage is cut, and readers still get column pruning and pushdown.
+    """
+    path = f"{new_work_dir(spark, 'stage')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
