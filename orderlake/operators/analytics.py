@@ -316,7 +316,7 @@ def compare_periods(sales: DataFrame, selection: Selection, min_date: DataFrame
     return folded.select(F.explode(F.array(*rows)).alias("_m")).select("_m.*")
 
 
-# Reference SQL (DuckDB) over the warehouse tables, for the default selection.
+# Expected-result SQL (DuckDB) over the warehouse tables, for the default selection.
 
 _LINES = f"({SELECTED_LINES_SQL})"
 

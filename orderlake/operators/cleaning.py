@@ -119,7 +119,7 @@ def feed_rejects(scanned: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating the same rules over a table named order_feed.
+# Expected-result SQL (DuckDB) stating the same rules over a table named order_feed.
 
 def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)

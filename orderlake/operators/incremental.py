@@ -54,7 +54,7 @@ def refresh_orders(orders: DataFrame, upserted_items: DataFrame, newest_lines: D
     return untouched.select(*orders.columns).unionByName(rebuilt)
 
 
-# Reference SQL (DuckDB) over order_feed and fact_order_items.
+# Expected-result SQL (DuckDB) over order_feed and fact_order_items.
 
 NEWEST_LINES_CTE = f"""{CLEAN_LINES_CTE},
 newest AS (

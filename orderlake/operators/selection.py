@@ -140,7 +140,7 @@ def filter_choices(orders: DataFrame, products: DataFrame) -> DataFrame:
     return from_orders.unionByName(from_products).where(F.col("value").isNotNull()).distinct()
 
 
-# Reference SQL (DuckDB) over the warehouse tables.
+# Expected-result SQL (DuckDB) over the warehouse tables.
 
 SALES_LINES_SQL = """
 SELECT o.order_id, o.order_date, o.ship_mode, o.segment, o.region, o.city, o.state, o.customer_id,

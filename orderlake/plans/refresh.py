@@ -301,7 +301,7 @@ def quarantine_rejects(spark: SparkSession, location: str, out_path: str | None
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) for the row counts the export and mart refresh return.
+# Expected-result SQL (DuckDB) for the row counts the export and mart refresh return.
 CLEAN_FEED_EXPORT_SQL = f"""
 WITH {MODEL_ORDERS_CTE}
 SELECT 'customers_clean' AS table_name, count(*)::BIGINT AS rows FROM model_customers

@@ -102,7 +102,7 @@ def streaming_daily_sales(spark: SparkSession, location: str, root: str | None =
     return daily_from_log(spark, run_daily_sales(spark, table_path(location, "order_feed"), root))
 
 
-# Reference SQL (DuckDB): the final rows, over order_feed.
+# Expected-result SQL (DuckDB): the final rows, over order_feed.
 STREAMING_DAILY_SALES_SQL = f"""
 WITH {NEWEST_LINES_CTE}
 SELECT order_date, count(*)::BIGINT AS lines, count(DISTINCT order_id)::BIGINT AS orders,

@@ -100,5 +100,5 @@ def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.parquet(paths.rejects)
 
 
-# Reference SQL (DuckDB) over order_feed: clean lines of the distinct feed rows.
+# Expected-result SQL (DuckDB) over order_feed: clean lines of the distinct feed rows.
 FEED_STREAM_INGEST_SQL = f"WITH {clean_lines_cte('(SELECT DISTINCT * FROM order_feed)')} SELECT * FROM clean_arrivals"

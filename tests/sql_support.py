@@ -1,4 +1,4 @@
-"""Running a query in Spark and its reference SQL in DuckDB, compared as multisets."""
+"""Running a query in Spark and its expected-result SQL in DuckDB, compared as multisets."""
 
 from __future__ import annotations
 

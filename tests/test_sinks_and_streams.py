@@ -1,4 +1,7 @@
-"""Round trips through the sinks, atomic refresh, JDBC replace, and stream restarts."""
+"""Round trips through the sinks, atomic refresh, JDBC replace, and stream restarts.
+
+Names, products and feed lines here are made up for the test.
+"""
 
 import glob
 import json
@@ -18,7 +21,7 @@ from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
 from orderlake.sources.warehouse import VersionedStore
 from orderlake.streaming import daily, ingest
 from tests.feed_rows import feed, five_lines, line
-from tests.oracle_support import assert_same, duck
+from tests.sql_support import assert_same, duck
 
 
 def _model(spark, rows):
