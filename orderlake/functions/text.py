@@ -25,7 +25,11 @@ def unicode_trim(col: Column | str) -> Column:
     Spark's ``trim`` removes only the space character, so the set is explicit.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+    # Most values carry no edge whitespace: test the two end characters first
+    # and run the set-based trim only when one of them is whitespace.
+    ends = list(UNICODE_WHITESPACE)
+    edge = F.left(c, F.lit(1)).isin(ends) | F.right(c, F.lit(1)).isin(ends)
+    return F.when(edge, F.btrim(c, F.lit(UNICODE_WHITESPACE))).otherwise(c)
 
 
 def null_if_token(col: Column | str, tokens: Iterable[str]) -> Column:
