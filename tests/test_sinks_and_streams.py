@@ -123,3 +123,22 @@ def test_daily_sales_restart_gives_the_same_result(spark, sf0001, scratch):
     _arrive(staged, inbox, list(enumerate(staged[3:], start=3)))
     log = daily.run_daily_sales(spark, inbox, root, max_files_per_trigger=1)
     assert_same(daily.daily_from_log(spark, log), duck(sf0001), daily.STREAMING_DAILY_SALES_SQL)
+
+
+def test_tab_separated_feed(spark, scratch):
+    from orderlake.sources.feed import read_feed
+
+    header = ["Row ID", "Order ID", "Order Date", "Ship Date", "Ship Mode", "Customer ID", "Customer Name",
+              "Segment", "Country", "City", "State", "Postal Code", "Region", "Product ID", "Category",
+              "Sub-Category", "Product Name", "Sales", "Quantity", "Discount", "Profit"]
+    # A made-up line: quoted name with doubled quotes and a comma, a region token and a padded city.
+    values = ["7", "O7", "11/8/2016", "11/11/2016", "Second Tier", "C7", "Ann O'Hara", "Consumer", "Testland",
+              "  Lakeside ", "Isleby", "02420", "NA", "P7", "Furniture", "Chairs", '"Desk, ""Oak"""', "261.96",
+              "2", "0", "41.9136"]
+    path = f"{scratch}/feed.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\t".join(header) + "\n" + "\t".join(values) + "\n")
+    row = scan_feed(read_feed(spark, path, "tsv")).first()
+    assert (row.row_id, row.sub_category, row.product_name) == ("7", "Chairs", 'Desk, "Oak"')
+    assert (row.region, row.city, row.postal_code) == (None, "  Lakeside ", "02420")
+    assert cleaning.feed_rejects(scan_feed(read_feed(spark, path, "tsv"))).first().reason == "missing_value"
