@@ -54,8 +54,11 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for c in FEED_COLUMNS:
         any_null = any_null | F.col(c).isNull()
+    # Carry only what later steps read: the raw text of parsed values is
+    # dropped here, which keeps the generated code within the JIT's limits.
+    carried = [c for c in scanned.columns if c not in typed]
     parsed = scanned.select(
-        *scanned.columns,
+        *carried,
         *[col.alias(f"_t_{name}") for name, col in typed.items()],
         any_null.alias("_any_null"),
     )
