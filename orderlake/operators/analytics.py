@@ -447,3 +447,33 @@ SELECT metric, current, previous,
        CASE WHEN previous IS NULL OR previous = 0 THEN NULL ELSE (current - previous) / previous * 100 END AS change_pct
 FROM rows
 """
+
+
+# Money metrics are shown as amounts, counts as whole numbers, ratios as percents.
+_LABEL_KIND = {"revenue": "money", "profit": "money", "aov": "money", "orders": "count", "customers": "count", "margin": "percent"}
+
+
+def compare_periods_labels(comparison: DataFrame) -> DataFrame:
+    """The period comparison with display labels for current, previous and change.
+
+    Amounts print as '$1,234.50' (a negative one as '$-1.00'), counts as
+    '1,234', margins and changes as '12.3%'; a missing value has no label.
+    """
+    from orderlake.functions.formatting import count_label, money_label, percent_label
+
+    def label(col: str) -> Column:
+        value = F.col(col)
+        kind = F.col("metric")
+        return (
+            F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(kind.isin([m for m, k in _LABEL_KIND.items() if k == "money"]), money_label(value))
+            .when(kind.isin([m for m, k in _LABEL_KIND.items() if k == "count"]), count_label(value))
+            .otherwise(percent_label(value))
+        )
+
+    return comparison.select(
+        "*",
+        label("current").alias("current_label"),
+        label("previous").alias("previous_label"),
+        percent_label(F.col("change_pct")).alias("change_label"),
+    )

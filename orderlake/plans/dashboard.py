@@ -45,7 +45,8 @@ def dashboard_panels(w: Warehouse, selection: Selection, reuse_lines: bool = Tru
         _panel("state_leaderboard", analytics.state_leaderboard(lines), "rank"),
     ]
     if selection.start_date is not None and selection.end_date is not None:
-        panels.append(_panel("compare_periods", analytics.compare_periods(sales, selection, date_bounds(w.orders))))
+        comparison = analytics.compare_periods(sales, selection, date_bounds(w.orders))
+        panels.append(_panel("compare_periods", analytics.compare_periods_labels(comparison)))
     out = panels[0]
     for p in panels[1:]:
         out = out.unionByName(p)

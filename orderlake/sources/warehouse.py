@@ -60,6 +60,13 @@ def read_warehouse_jdbc(spark: SparkSession, url: str, properties: dict[str, str
     return Warehouse(t["dim_customers"], t["dim_products"], t["fact_orders"], t["fact_order_items"])
 
 
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose tables as temporary views, so callers can query them with
+    ``spark.sql(text, args={...})`` and bound parameters."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

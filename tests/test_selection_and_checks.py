@@ -166,3 +166,23 @@ def test_primary_key_and_not_null_checks(spark, tables):
         "fact_order_items": items, "fact_orders": orders, "dim_customers": customers, "dim_products": products,
     }).collect()}
     assert len(nulls) == 32 and nulls[("fact_orders", "city")] == 1
+
+
+def test_comparison_labels(spark):
+    rows = [("revenue", 1234.5, -1.0, None), ("orders", 1234.0, 1000.0, 23.4), ("margin", 12.34, None, None)]
+    df = spark.createDataFrame(rows, "metric string, current double, previous double, change_pct double")
+    got = {r.metric: (r.current_label, r.previous_label, r.change_label) for r in analytics.compare_periods_labels(df).collect()}
+    assert got == {
+        "revenue": ("$1,234.50", "$-1.00", None),
+        "orders": ("1,234", "1,000", "23.4%"),
+        "margin": ("12.3%", None, None),
+    }
+
+
+def test_bound_parameters_over_views(spark, tables):
+    from orderlake.sources.warehouse import register_views
+
+    orders, customers, items, products = tables
+    register_views(spark, {"fact_orders": orders})
+    n = spark.sql("SELECT count(*) FROM fact_orders WHERE order_date >= :start", args={"start": dt.date(2020, 1, 1)}).first()[0]
+    assert n == 2
