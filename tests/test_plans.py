@@ -41,14 +41,28 @@ def test_top_k_uses_take_ordered(spark, sf0001):
     assert "TakeOrderedAndProject" in plan(marts.top_products(items, products))
 
 
-def test_model_orders_shuffles_once(spark, sf0001):
+def test_model_orders_combines_lines_before_shuffling(spark, sf0001):
     lines = jobs.lines(spark, sf0001)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan(model_orders(lines))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning(order_id") == 1
+    # The line-level exchange sits above a partial aggregate: lines never shuffle one by one.
+    first_exchange = text.rfind("Exchange hashpartitioning(order_id")
+    assert first_exchange >= 0 and "partial_count" in text[first_exchange:]
+
+
+def test_first_line_per_key_limits_before_the_shuffle(spark, sf0001):
+    from orderlake.operators.model import model_customers
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(model_customers(jobs.lines(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchange = text.find("Exchange hashpartitioning(customer_id")
+    assert exchange >= 0 and "WindowGroupLimit" in text[exchange:]
 
 
 def test_no_python_in_batch_jobs(spark, sf0001):
