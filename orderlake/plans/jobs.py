@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import analytics, cleaning, duplicates, marts, metrics, model, quality, selection
 from orderlake.operators.selection import Selection
-from orderlake.session import materialize
 from orderlake.sources.feed import read_feed, scan_feed
 from orderlake.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
 
@@ -97,7 +96,7 @@ def model_order_items_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_counts_job(spark: SparkSession, location: str) -> DataFrame:
-    return metrics.load_counts(model.build_model(materialize(spark, lines(spark, location), "clean_lines")))
+    return metrics.load_counts_from_lines(lines(spark, location))
 
 
 # Marts and warehouse metrics over the stored warehouse.
