@@ -14,7 +14,9 @@ def parse_decimal(col: Column | str) -> Column:
     """Exact decimal value of a text number; NULL when it does not parse.
 
     Accepts signs, a decimal point and exponents; thousands separators, NaN and
-    infinities do not parse.
+    infinities do not parse. A value whose written magnitude needs more than 20
+    integer digits does not parse either; that includes a zero written with a
+    large exponent, such as 0E40.
     """
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast(PARSE_TYPE)
