@@ -1,12 +1,13 @@
 """Streaming ingest: clean arriving feed lines, drop exact repeats, append clean
 lines and quarantine rejects, resuming from checkpoints after a stop.
 
-Two queries share the cleaning plan: one appends clean lines, one appends
-rejects. Each writes through the file sink, whose commit log makes output
-exactly-once, and each keeps its de-duplication state in its own checkpoint.
-De-duplication state is bounded by a watermark on ``received_at``: an exact
-repeat carries the same arrival time, so once the watermark passes it, any
-later copy is dropped as it should be.
+One query reads the feed, drops exact repeats and classifies each line; every
+micro-batch then appends its clean lines and its rejects to folders named by
+the batch id. A batch id always carries the same rows, and a batch whose
+folder is already committed is skipped, so a replay after a stop adds
+nothing. De-duplication state is bounded by a watermark on ``received_at``:
+an exact repeat carries the same arrival time, so once the watermark passes
+it, any later copy is dropped as it should be.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from orderlake.operators.cleaning import _REASON, classify_lines, clean_lines_ct
 from orderlake.schemas import CLEAN_LINE, FEED_COLUMNS, RECEIVED_AT
 from orderlake.session import new_work_dir
 from orderlake.sources.feed import normalize_headers, scan_feed
-from orderlake.sources.warehouse import table_path
+from orderlake.sources.warehouse import _fs, table_path
 from orderlake.streaming.source import read_feed_stream
 
 # How far arrival times may run behind the newest one seen before a repeat
@@ -55,49 +56,78 @@ def classified_stream(spark: SparkSession, feed_path: str, watermark: str = DEFA
     return classify_lines(scan_feed(deduped))
 
 
+def _write_once(df: DataFrame, target: str) -> None:
+    fs, p = _fs(df.sparkSession, f"{target}/_SUCCESS")
+    if not fs.exists(p):
+        df.write.mode("append").parquet(target)
+
+
+def _write_batch(paths: IngestPaths):
+    clean_cols = [f.name for f in CLEAN_LINE.fields] + [RECEIVED_AT]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _write_once(batch.where(F.col(_REASON).isNull()).select(*clean_cols), f"{paths.clean}/batch_id={batch_id}")
+            rejects = batch.where(F.col(_REASON).isNotNull()).select(
+                F.col("_raw_row_id").alias("row_id"), "order_id", RECEIVED_AT, F.col(_REASON).alias("reason")
+            )
+            _write_once(rejects, f"{paths.rejects}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def start_ingest(spark: SparkSession, feed_path: str, paths: IngestPaths, watermark: str = DEFAULT_WATERMARK,
                  max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    """Start the clean-line and reject queries; returns both StreamingQuery handles."""
-    trigger = trigger or {"availableNow": True}
-    classified = classified_stream(spark, feed_path, watermark, max_files_per_trigger)
-    clean_cols = [f.name for f in CLEAN_LINE.fields] + [RECEIVED_AT]
-    clean = classified.where(F.col(_REASON).isNull()).select(*clean_cols)
-    rejects = classified.where(F.col(_REASON).isNotNull()).select(
-        F.col("_raw_row_id").alias("row_id"), "order_id", RECEIVED_AT, F.col(_REASON).alias("reason")
+    """Start the ingest query; returns its StreamingQuery handle."""
+    return (
+        classified_stream(spark, feed_path, watermark, max_files_per_trigger)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint("ingest"))
+        .foreachBatch(_write_batch(paths))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    queries = []
-    for name, df, out in (("clean", clean, paths.clean), ("rejects", rejects, paths.rejects)):
-        q = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", out)
-            .option("checkpointLocation", paths.checkpoint(name))
-            .trigger(**trigger)
-            .start()
-        )
-        queries.append(q)
-    return queries
 
 
 def run_ingest(spark: SparkSession, feed_path: str, root: str, watermark: str = DEFAULT_WATERMARK,
                max_files_per_trigger: int | None = None) -> IngestPaths:
     """Process everything available, resuming from ``root``'s checkpoints, then stop."""
     paths = IngestPaths(root)
-    for q in start_ingest(spark, feed_path, paths, watermark, max_files_per_trigger):
-        q.awaitTermination()
+    start_ingest(spark, feed_path, paths, watermark, max_files_per_trigger).awaitTermination()
     return paths
 
 
 def feed_stream_ingest(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Stream ``<location>/order_feed.parquet`` through cleaning; returns the clean lines written."""
     paths = run_ingest(spark, table_path(location, "order_feed"), root or new_work_dir(spark, "ingest"))
-    schema = T.StructType([*CLEAN_LINE.fields, T.StructField(RECEIVED_AT, T.TimestampType(), True)])
-    return spark.read.schema(schema).parquet(paths.clean)
+    return read_clean(spark, paths)
+
+
+CLEAN_SCHEMA = T.StructType([*CLEAN_LINE.fields, T.StructField(RECEIVED_AT, T.TimestampType(), True)])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("row_id", T.StringType()), T.StructField("order_id", T.StringType()),
+    T.StructField(RECEIVED_AT, T.TimestampType()), T.StructField("reason", T.StringType()),
+])
+
+
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*").select(*schema.fieldNames())
+
+
+def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The clean lines an ingest has appended, with their arrival time."""
+    return _read_batches(spark, paths.clean, CLEAN_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The quarantined rows of an ingest."""
-    return spark.read.parquet(paths.rejects)
+    return _read_batches(spark, paths.rejects, REJECT_SCHEMA)
 
 
 # Expected-result SQL (DuckDB) over order_feed: clean lines of the distinct feed rows.

@@ -107,9 +107,9 @@ def test_ingest_restart_gives_the_same_result(spark, sf0001, scratch):
     _arrive(staged, inbox, list(enumerate(staged[2:], start=2)))
     ingest.run_ingest(spark, inbox, root, max_files_per_trigger=1)
     paths = ingest.IngestPaths(root)
-    got = spark.read.parquet(paths.clean)
-    assert_same(got.select(*[c for c in got.columns]), duck(sf0001), ingest.FEED_STREAM_INGEST_SQL)
-    rejects = spark.read.parquet(paths.rejects)
+    got = ingest.read_clean(spark, paths)
+    assert_same(got, duck(sf0001), ingest.FEED_STREAM_INGEST_SQL)
+    rejects = ingest.read_rejects(spark, paths)
     sql = f"SELECT DISTINCT * FROM ({cleaning.FEED_REJECTS_SQL.replace('FROM order_feed', 'FROM (SELECT DISTINCT * FROM order_feed)')})"
     assert rejects.count() == duck(sf0001).sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
 
