@@ -89,6 +89,11 @@ def conflicting_product_rows_job(spark: SparkSession, location: str) -> DataFram
     return duplicates.conflicting_product_rows(lines(spark, location))
 
 
+def late_feed_lines_job(spark: SparkSession, location: str) -> DataFrame:
+    """Clean lines that arrived 20 or more days after their order date."""
+    return duplicates.late_feed_lines(cleaning.clean_lines(scanned_feed(spark, location), keep_received_at=True))
+
+
 # Modelling.
 
 def model_customers_job(spark: SparkSession, location: str) -> DataFrame:

@@ -115,3 +115,20 @@ def test_conflicting_header_splits_order_with_full_totals(spark):
         ("Same Day", 1, Decimal("15.0000")),
         ("Second Tier", 1, Decimal("15.0000")),
     ]
+
+
+def test_late_lines_use_the_utc_arrival_day(spark):
+    import datetime as dt
+
+    from orderlake.operators.duplicates import late_feed_lines
+
+    # Made-up line: ordered 1/3/2019, reached the feed 2019-01-23 01:30 UTC (evening of the 22nd in New York).
+    rows = feed(spark, [ok(1, received_at=dt.datetime(2019, 1, 23, 1, 30))]).cache()
+    rows.count()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = late_feed_lines(cleaning.clean_lines(scan_feed(rows), keep_received_at=True)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.delay_days for r in got] == [20]
