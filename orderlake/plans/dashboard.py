@@ -14,7 +14,7 @@ from orderlake.sources.warehouse import Warehouse, read_warehouse
 def _panel(name: str, df: DataFrame, rank_col: str | None = None, order: list | None = None) -> DataFrame:
     rank = F.col(rank_col).cast("int") if rank_col else F.lit(None).cast("int")
     payload = [c for c in df.columns if c != rank_col]
-    return df.select(F.lit(name).alias("panel"), rank.alias("rank"), F.to_json(F.struct(*payload)).alias("data"))
+    return df.select(F.lit(name).alias("panel"), rank.alias("rank"), F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("data"))
 
 
 def dashboard_panels(w: Warehouse, selection: Selection, reuse_lines: bool = True) -> DataFrame:

@@ -52,3 +52,17 @@ def test_report_lists_are_bounded(spark, odd):
     top = metrics.report_top_products(jobs.top_products_job(spark, odd), 3)
     assert top.count() == 3
     assert analytics.top_n_products(jobs.selected(spark, odd), 3).count() == 3
+
+
+def test_dashboard_with_dates_compares_periods(spark, odd):
+    from orderlake.operators.selection import Selection
+
+    sel = Selection(start_date="2023-01-01", end_date="2023-12-31", regions=("North", "South"), top_n=5)
+    panels = dashboard.dashboard_view(spark, odd, sel).collect()
+    compare = [json.loads(r.data) for r in panels if r.panel == "compare_periods"]
+    assert [c["metric"] for c in compare] == ["revenue", "profit", "orders", "customers", "margin", "aov"]
+    assert all(c["current_label"] is not None and "previous" in c for c in compare)
+    assert len([r for r in panels if r.panel == "top_n_products"]) == 5
+    kpis = next(json.loads(r.data) for r in panels if r.panel == "kpis")
+    direct = analytics.kpis(jobs.selected(spark, odd, sel)).first()
+    assert kpis["orders"] == direct.orders
