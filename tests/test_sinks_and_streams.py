@@ -142,3 +142,30 @@ def test_tab_separated_feed(spark, scratch):
     assert (row.row_id, row.sub_category, row.product_name) == ("7", "Chairs", 'Desk, "Oak"')
     assert (row.region, row.city, row.postal_code) == (None, "  Lakeside ", "02420")
     assert cleaning.feed_rejects(scan_feed(read_feed(spark, path, "tsv"))).first().reason == "missing_value"
+
+
+def test_incremental_load_is_idempotent(spark, odd, scratch):
+    from orderlake.plans import incremental
+
+    first = incremental.incremental_feed_load(spark, odd, f"{scratch}/items")
+    first_rows = sorted(first.collect())
+    second = incremental.incremental_feed_load(spark, odd, f"{scratch}/items")
+    assert sorted(second.collect()) == first_rows
+    store = VersionedStore(spark, f"{scratch}/items")
+    assert sorted(store.read("fact_order_items").collect()) == first_rows
+
+
+def test_order_refresh_keeps_untouched_orders(spark, odd, scratch):
+    from orderlake.plans import incremental
+
+    refreshed = incremental.incremental_order_refresh(spark, odd, f"{scratch}/orders")
+    before = spark.read.parquet(f"{odd}/fact_orders.parquet")
+    items = spark.read.parquet(f"{odd}/fact_order_items.parquet")
+    feed_rows = spark.read.parquet(f"{odd}/order_feed.parquet")
+    # An order is touched when the feed carries its id or replaces one of its lines by item id.
+    replaced = items.join(feed_rows.select(F.col("row_id").cast("bigint").alias("item_id")), "item_id", "left_semi")
+    touched = feed_rows.select("order_id").unionByName(replaced.select("order_id"))
+    untouched_before = before.join(touched, "order_id", "left_anti")
+    untouched_after = refreshed.join(untouched_before.select("order_id").distinct(), "order_id", "left_semi")
+    assert untouched_before.count() > 0
+    assert sorted(untouched_after.collect()) == sorted(untouched_before.collect())
