@@ -21,6 +21,17 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+def run_hashes(tokens: Column, doublings: int) -> Column:
+    """A 64-bit hash of every run of 2 ** ``doublings`` words; none if there are fewer words."""
+    def doubled(step: int) -> Callable[[Column], Column]:
+        return lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h) + 1), lambda a, b: F.xxhash64(a, b))
+
+    runs = F.transform(tokens, lambda w: F.xxhash64(w))
+    for k in range(doublings):
+        runs = let(runs, doubled(1 << k))
+    return F.slice(runs, 1, F.greatest(F.size(tokens) - (1 << doublings) + 1, F.lit(0)))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import let, read_table, words
+from orderlake.llm.columns import let, read_table, run_hashes, words
 from orderlake.session import materialize
 
 WINDOW = 8
@@ -22,17 +22,6 @@ MAX_HOST_FAILURE_RATE = 0.5
 POOLED_WEIGHT = 1e6
 
 
-def _window_hashes(tokens: Column) -> Column:
-    """A 64-bit hash of every run of eight words, doubling the run three times."""
-    def joined(hashes: Column, step: int) -> Column:
-        return let(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h) + 1), lambda a, b: F.xxhash64(a, b)))
-
-    runs = F.transform(tokens, lambda w: F.xxhash64(w))
-    for step in (1, 2, 4):
-        runs = joined(runs, step)
-    return F.slice(runs, 1, F.greatest(F.size(tokens) - WINDOW + 1, F.lit(0)))
-
-
 def _covered(hashes: Column) -> Column:
     """Words inside runs whose hash occurs twice or more."""
     def repeats(s: Column) -> Column:
@@ -61,7 +50,7 @@ def document_counts(docs: DataFrame, host: str = "source") -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
         let(
-            _window_hashes(tokens),
+            run_hashes(tokens, doublings=3),
             lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h)).otherwise(0),
         ).cast("long").alias("n_repeat_words"),
     )
