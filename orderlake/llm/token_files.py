@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import simple8b, tokens
+from orderlake.llm.batches import text_slices
 from orderlake.llm.columns import read_table
 from orderlake.session import new_work_dir
 
 END_ID = 2
-SEGMENT_IDS = 1 << 20
+SEGMENT_IDS = 1 << 18
 PART_BYTES = 16 << 20
 # The table of parts is broadcast; this bounds it to a few MB.
 MAX_PARTS = 100_000
@@ -44,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number, before = tokens.encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in text_slices(batches, 1, 2 << 20):
             ids, lengths = encode(batch.column(1).to_pylist())
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             lengths += 1

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 # Endings that the split cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 MAX_PIECES = 2_000_000
 SLOT_BITS = 22
+# The library's results take much more room than the ids in them.
+PIECES_AT_ONCE = 5_000
 SLOTS = 1 << SLOT_BITS
 BASE = 0x9E3779B97F4A7C15
 
@@ -142,8 +145,14 @@ class BatchEncoder:
             distinct, first, where = np.unique(hashes[new], return_index=True, return_inverse=True)
             ends = np.append(starts[1:], len(points))
             rows = new[first]
-            found = self.tokenizer.encode_batch_fast([text[a:b] for a, b in zip(starts[rows].tolist(), ends[rows].tolist())], add_special_tokens=False)
-            added = self._add(distinct, [e.ids for e in found])
+            spans = list(zip(starts[rows].tolist(), ends[rows].tolist()))
+            sizes, flat = [], []
+            for first in range(0, len(spans), PIECES_AT_ONCE):
+                found = self.tokenizer.encode_batch_fast([text[a:b] for a, b in spans[first : first + PIECES_AT_ONCE]], add_special_tokens=False)
+                lists = [e.ids for e in found]
+                sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+                flat.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            added = self._add(distinct, np.concatenate(sizes), np.concatenate(flat))
             pieces[new] = added[where]
         return pieces
 
@@ -159,16 +168,14 @@ class BatchEncoder:
             open_ = open_[~hit & (keys != 0)]
         return out
 
-    def _add(self, hashes: np.ndarray, lists: list[list[int]]) -> np.ndarray:
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(sizes.sum()))
+    def _add(self, hashes: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> np.ndarray:
         used, known = int(self.ends[-1]), len(self.ends) - 1
         if used + len(flat) > len(self.ids):
             self.ids = np.append(self.ids, np.zeros(max(len(self.ids), len(flat)), np.uint32))
         self.ids[used : used + len(flat)] = flat
         self.ends = np.append(self.ends, used + np.cumsum(sizes))
-        numbers = np.arange(known, known + len(lists), dtype=np.int32)
-        slots, left = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), np.arange(len(lists))
+        numbers = np.arange(known, known + len(sizes), dtype=np.int32)
+        slots, left = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), np.arange(len(sizes))
         while len(left):
             free = self.keys[slots[left]] == 0
             self.keys[slots[left[free]]] = hashes[left[free]]
