@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,29 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int =
             first = last
 
 
+BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(base: int, exponent: int) -> np.ndarray:
+    out = np.full(1 << exponent, np.uint64(base))
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each span of ``values``; a span ends where the next one starts."""
+    size = max(20, (len(values) + 1).bit_length())
+    terms = (values + np.uint64(1)) * _powers(BASE, size)[: len(values)]
+    return np.add.reduceat(terms, starts) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers; different numbers stay different."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
 def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers begin, begin + 1, ... of each range, end to end."""
     before = np.cumsum(sizes) - sizes
