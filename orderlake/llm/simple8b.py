@@ -13,6 +13,8 @@ words, raw ids.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 MAGIC = int.from_bytes(b"ids-s8b1", "little")
@@ -22,50 +24,61 @@ COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([60, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 
+def _full_words(own: np.ndarray, place: np.ndarray, ends: np.ndarray, selector: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Words of one selector by how many ids they hold, which is fewer only at the end of a block."""
+    if BITS[selector]:
+        held = np.minimum(COUNTS[selector], ends[own] - place[own])
+        for n_ids in np.unique(held).tolist():
+            yield own[held == n_ids], n_ids
+
+
 def encode(ids: np.ndarray) -> bytes:
     """Code unsigned integers of up to 64 bits."""
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
-    raw_at = np.flatnonzero(ids >> np.uint64(60))
     starts = np.arange(0, n, BLOCK)
-    ends = np.minimum(starts + BLOCK, n)
-    # Largest id of the next 1, 2, 4, ... places; past the end there are zeros.
-    widest = [np.append(ids, np.zeros(128, np.uint64))]
+    sizes = np.minimum(BLOCK, n - starts)
+    # Bits of each id, one block per row; rows end in zeros, which fit any word.
+    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    raw_at = np.flatnonzero(bits > BITS[0])
+    most = np.zeros((len(starts), BLOCK + 128), np.uint8)
+    most[:, :BLOCK] = np.append(bits, np.zeros(-n % BLOCK, np.uint8)).reshape(-1, BLOCK)
+    # Most bits of the next 1, 2, 4, ... ids, and from these of any number.
+    runs = [most]
     for k in range(6):
-        last = widest[-1]
-        widest.append(np.maximum(last, np.append(last[1 << k :], np.zeros(1 << k, np.uint64))))
-    at, open_ = starts.copy(), np.arange(len(starts))
-    places, selectors, blocks = [], [], []
-    while len(open_):
-        here, left = at[open_], ends[open_] - at[open_]
-        chosen = np.zeros(len(here), np.int64)
-        for selector in range(15, 0, -1):
-            count = np.minimum(COUNTS[selector], left)
-            level = np.frexp(count)[1] - 1
-            top = np.empty(len(here), np.uint64)
-            for k in np.unique(level):
-                own = level == k
-                top[own] = np.maximum(widest[k][here[own]], widest[k][here[own] + count[own] - (1 << k)])
-            fits = (top >> np.uint64(BITS[selector])) == 0
-            chosen[fits] = selector
-        places.append(here)
-        selectors.append(chosen)
-        blocks.append(open_)
-        at[open_] = here + np.minimum(COUNTS[chosen], left)
-        open_ = open_[at[open_] < ends[open_]]
-    place, selector, block = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (places, selectors, blocks))
-    order = np.argsort(place, kind="stable")
-    place, selector, block = place[order], selector[order], block[order]
+        longer = runs[-1].copy()
+        np.maximum(longer[:, : -(1 << k)], runs[-1][:, 1 << k :], out=longer[:, : -(1 << k)])
+        runs.append(longer)
+    densest = np.zeros((len(starts), BLOCK), np.uint8)
+    for s in range(15, 0, -1):
+        k = int(COUNTS[s]).bit_length() - 1
+        further = COUNTS[s] - (1 << k)
+        fits = np.maximum(runs[k][:, :BLOCK], runs[k][:, further : further + BLOCK]) <= BITS[s]
+        densest = np.where(fits, np.uint8(s), densest)
+    at, block = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    chain = []
+    while len(block):
+        chosen = densest[block, at]
+        chain.append((block * BLOCK + at, chosen))
+        at = at + COUNTS[chosen]
+        going = at < sizes[block]
+        at, block = at[going], block[going]
+    place, selector = (np.concatenate(x) for x in zip(*chain)) if chain else (np.zeros(0, np.int64), np.zeros(0, np.uint8))
+    order = np.argsort(place)
+    place, selector = place[order], selector[order]
+    ends = np.minimum((place // BLOCK + 1) * BLOCK, n)
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in np.unique(selector):
         own = np.flatnonzero(selector == s)
         if s == 0:
             words[own] |= np.searchsorted(raw_at, place[own]).astype(np.uint64)
             continue
-        for k in range(COUNTS[s] if BITS[s] else 0):
-            inside = own[place[own] + k < ends[block[own]]]
-            words[inside] |= ids[place[inside] + k] << np.uint64(k * BITS[s])
-    offsets = np.searchsorted(block, np.arange(len(starts))).astype("<u4")
+        for rows, n_ids in _full_words(own, place, ends, s):
+            at, packed = place[rows], words[rows]
+            for k in range(n_ids):
+                packed |= ids[at + k] << np.uint64(k * BITS[s])
+            words[rows] = packed
+    offsets = np.searchsorted(place, starts).astype("<u4")
     header = np.array([MAGIC, n, len(words), len(raw_at)], "<u8")
     padding = b"\0" * (offsets.nbytes % 8)
     return b"".join([header.tobytes(), offsets.tobytes(), padding, words.astype("<u8").tobytes(), ids[raw_at].astype("<u8").tobytes()])
@@ -96,9 +109,10 @@ def _unpack(n: int, offsets: np.ndarray, words: np.ndarray, raw: np.ndarray) ->
             out[place[own]] = raw[(words[own] & np.uint64((1 << 60) - 1)).astype(np.int64)]
             continue
         mask = np.uint64((1 << int(BITS[s])) - 1)
-        for k in range(COUNTS[s] if BITS[s] else 0):
-            inside = own[place[own] + k < ends[own]]
-            out[place[inside] + k] = (words[inside] >> np.uint64(k * BITS[s])) & mask
+        for rows, n_ids in _full_words(own, place, ends, s):
+            at, packed = place[rows], words[rows]
+            for k in range(n_ids):
+                out[at + k] = (packed >> np.uint64(k * BITS[s])) & mask
     return out
 
 
