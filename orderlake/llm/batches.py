@@ -39,6 +39,29 @@ def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(terms, starts) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
 
 
+def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of ``values`` from each start to its end; slices may overlap."""
+    size = max(20, (len(values) + 1).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum((values + np.uint64(1)) * _powers(BASE, size)[: len(values)]))
+    return (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
+
+
+def packed_by_group(rows: np.ndarray, key: str, n_groups: int) -> pa.RecordBatch:
+    """Records as one binary value for each group that their ``key`` falls into."""
+    group = (rows[key] % np.uint64(n_groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(n_groups + 1))
+    filled = np.flatnonzero(np.diff(edges))
+    packed = [rows[order[edges[g] : edges[g + 1]]].tobytes() for g in filled]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], ["group", "rows"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
+    """All records of the binary values in a partition's first column."""
+    parts = [np.frombuffer(value.as_buffer(), kind) for batch in batches for value in batch.column(0)]
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers; different numbers stay different."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import BASE, mixed, ranges, span_hashes, text_slices
+from orderlake.llm.batches import BASE, mixed, packed_by_group, ranges, span_hashes, text_slices, unpacked
 from orderlake.llm.columns import read_table
 from orderlake.llm.components import components
 from orderlake.session import materialize
@@ -202,20 +202,13 @@ def _sign(n_groups: int):
             parts = []
             for own in text_slices(iter([batch]), 1, SLICE_BYTES):
                 parts.append(signatures(*shingle_sets([text or "" for text in own.column(1).to_pylist()]), own.column(0).to_numpy()))
-            rows = np.concatenate(parts)
-            group = (rows["signature"] % np.uint64(n_groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            edges = np.searchsorted(group[order], np.arange(n_groups + 1))
-            filled = np.flatnonzero(np.diff(edges))
-            packed = [rows[order[edges[g] : edges[g + 1]]].tobytes() for g in filled]
-            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], ["group", "rows"])
+            yield packed_by_group(np.concatenate(parts), "signature", n_groups)
 
     return sign
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.frombuffer(value.as_buffer(), SIGNED) for batch in batches for value in batch.column(0)]
-    links = likely_links(np.concatenate(parts)) if parts else np.zeros((0, 2), np.int64)
+    links = likely_links(unpacked(batches, SIGNED))
     yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
