@@ -200,7 +200,9 @@ def fit(texts: list[str], languages: list[str], seed: int = 9) -> LanguageModel:
 def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> LanguageModel:
     """Fit to at most ``rows`` documents with a text and a language, drawn by a hash of doc_id."""
     usable = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").limit(rows).collect()
+    # Ids first, so that no task sends the driver texts that are not drawn.
+    drawn = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
+    sample = usable.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text", "lang").limit(rows).collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 
