@@ -4,13 +4,14 @@ The join follows PartEnum. Sets are compared within bands of like size. In a
 band, similar sets differ in at most k shingles, so if the domain of shingles
 is cut into k + 1 parts, some part holds the same shingles in both. The content
 of a part is a signature, and only sets that share one are looked at further.
-A sketch of 128 bits tells most chance meetings apart from likely links, likely
+A sketch of 256 bits tells most chance meetings apart from likely links, likely
 links are gathered into blocks, and within a block the sets themselves decide.
 
-Of many parts, 64 are signed: since shingles fall into parts by their hash,
+Of many parts, 48 are signed: since shingles fall into parts by their hash,
 each is untouched with a chance of over one in three, and the chance that all
-64 miss a link is below 1e-12, like that of a clash of hashes. Few parts are
-cut anew with other hashes until there are 64.
+48 miss a link is below 1e-9, like that of a clash of hashes. Few parts are
+cut anew with other hashes until there are 48. The sketch loses a link with a
+chance below 1e-7.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from orderlake.session import materialize
 
 SHINGLE = 5
 ALIKE_PERCENT = 80
-PARTS, MAX_CUTS = 64, 16
+PARTS, MAX_CUTS = 48, 16
+SKETCH_BITS = 256
 # Shingle hashes have 52 bits, so that a document's place in its slice fits above them.
 HASH_BITS = 52
 SLICE_BYTES = 1 << 20
 # Blocks are compared in tiles of so many documents, two tiles to a task.
 TILE = 160
-SIGNED = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("sketch", "<u8", 2), ("slack", "<u2")])
+SIGNED = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("sketch", "<u8", SKETCH_BITS // 64), ("slack", "<u2")])
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,16 +75,16 @@ def _word_hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np
 
 
 def _sketches(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two sketches per set: parities of its shingles by hash, and one bit of the least hash in each of 128 ranges."""
+    """Two sketches per set: parities of its shingles by hash, and one bit of the least hash in each range of hashes."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    low = (mixed(hashes) & np.uint64(127)).astype(np.int64)
-    parity = np.bincount(owner * 128 + low, minlength=128 * len(sizes)).reshape(-1, 128) & 1
-    spot = owner * 128 + (hashes >> np.uint64(HASH_BITS - 7)).astype(np.int64)
+    low = (mixed(hashes) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    parity = np.bincount(owner * SKETCH_BITS + low, minlength=SKETCH_BITS * len(sizes)).reshape(-1, SKETCH_BITS) & 1
+    spot = owner * SKETCH_BITS + (hashes >> np.uint64(HASH_BITS - 8)).astype(np.int64)
     first = np.flatnonzero(np.append(True, spot[1:] != spot[:-1])) if len(spot) else np.zeros(0, np.int64)
-    at = np.full(128 * len(sizes), len(hashes))
+    at = np.full(SKETCH_BITS * len(sizes), len(hashes))
     at[spot[first]] = first
     # An empty range takes the next one's hash, around the end if need be.
-    at = _next_filled(at.reshape(-1, 128), len(hashes))
+    at = _next_filled(at.reshape(-1, SKETCH_BITS), len(hashes))
     bits = np.append(mixed(hashes ^ np.uint64(0x5BD1E995)) & np.uint64(1), np.uint64(0))[at]
     pack = lambda b: np.packbits(b.astype(np.uint8), axis=1).view("<u8")
     return pack(parity), pack(bits)
@@ -90,8 +92,8 @@ def _sketches(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _next_filled(at: np.ndarray, empty: int) -> np.ndarray:
     twice = np.concatenate([at, at], axis=1)
-    places = np.where(twice < empty, np.arange(256), 255)
-    following = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :128]
+    places = np.where(twice < empty, np.arange(2 * SKETCH_BITS), 2 * SKETCH_BITS - 1)
+    following = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :SKETCH_BITS]
     return np.take_along_axis(twice, following, axis=1)
 
 
@@ -105,8 +107,10 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, doc_ids: np.ndarray) -> np
         top = band + further
         joins = (sizes > 0) & ((further == 0) | (5 * sizes >= 4 << band))
         differ = 2 * ((1 << top) - 1) * (100 - ALIKE_PERCENT) // (100 + ALIKE_PERCENT)
-        small = top <= 7
-        slack = np.where(small, differ, np.where(top <= 9, 48, 42))
+        # Parities differ in no more bits than the sets do in shingles; of large
+        # sets 0.8 alike, one bit in ten differs, give or take.
+        small = top <= 8
+        slack = np.where(small, differ, np.where(top == 9, 66, 59))
         for cut in range(MAX_CUTS):
             sets = np.flatnonzero(joins & (cut * (differ + 1) < PARTS))
             if not len(sets):
@@ -165,8 +169,7 @@ def likely_links(rows: np.ndarray) -> np.ndarray:
     for start, size in zip(first[~pairs].tolist(), sizes[~pairs].tolist()):
         own = rows[start : start + size]
         sketches, pick, back = np.unique(own["sketch"], axis=0, return_index=True, return_inverse=True)
-        low, high = sketches.T
-        alike = lambda some: np.bitwise_count(low[some, None] ^ low) + np.bitwise_count(high[some, None] ^ high) <= own["slack"][0]
+        alike = lambda some: sum(np.bitwise_count(bits[some, None] ^ bits).astype(np.int16) for bits in sketches.T) <= own["slack"][0]
         root = own["doc_id"][pick][_roots(len(pick), alike)][back.ravel()]
         links.append(np.stack([own["doc_id"], root], axis=1))
     found = np.concatenate(links)
