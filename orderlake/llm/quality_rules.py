@@ -27,13 +27,12 @@ Condition = tuple[str, str, float]
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe a text; a NULL text counts as empty."""
+    """Numbers that describe a text, none of them its length; a NULL text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     per_char = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
     share_distinct = lambda items: let(items, lambda x: F.when(F.size(x) > 0, F.size(F.array_distinct(x)) / F.size(x)).otherwise(1.0))
     lines = F.filter(F.split(text, "\n"), lambda line: line != "")
     return {
-        "chars": F.length(text).cast("double"),
         "symbols": per_char(r"[#*$%&<>@^~=\\{}\[\]]"),
         "bars": per_char(r"\|"),
         "exclamations": per_char("!"),

@@ -21,7 +21,7 @@ def labelled_texts(n):
 
 def test_learns_quality_from_other_documents(spark, documents):
     rows = list(labelled_texts(600))
-    docs = documents([(i, t, "s") for i, t, _ in rows], ", score long, chars long")
+    docs = documents([(i, t, "s") for i, t, _ in rows], ", score long, blanks long")
     labels = spark.createDataFrame([(i, q) for i, _, q in rows] + [(9999, None), (None, 1)], "doc_id long, quality int")
     model = quality_rules.train(docs, labels.where(~quality_rules.held_out(F.col("doc_id")) | F.col("doc_id").isNull()))
     scored = {r.doc_id: r.score for r in quality_rules.score_documents(docs, model).collect()}
@@ -29,7 +29,7 @@ def test_learns_quality_from_other_documents(spark, documents):
 
 
 def test_odd_texts_have_a_score(spark, documents):
-    model = quality_rules.RuleModel(0.5, ((1.0, (("chars", ">", 3.0), ("digits", "<=", 0.5))),))
+    model = quality_rules.RuleModel(0.5, ((1.0, (("blanks", ">", 0.1), ("digits", "<=", 0.5))),))
     docs = documents([(1, None, None), (2, "", "s"), (3, "a b c", "s"), (4, "12345", "s"), (5, "word " * 50000, "s")])
     got = {r.doc_id: r.score for r in quality_rules.score_documents(docs, model).collect()}
     logistic = lambda x: 1 / (1 + math.exp(-x))
@@ -40,4 +40,4 @@ def test_odd_texts_have_a_score(spark, documents):
 def test_nothing_or_one_label_to_learn_from(spark, documents):
     none = quality_rules.train(documents([]), spark.createDataFrame([], "doc_id long, quality int"))
     assert none.rules == () and quality_rules.score_documents(documents([]), none).count() == 0
-    assert quality_rules.fit_rules(np.ones((3, 1)), np.ones(3), ["chars"]).intercept > 1
+    assert quality_rules.fit_rules(np.ones((3, 1)), np.ones(3), ["blanks"]).intercept > 1
