@@ -76,11 +76,16 @@ def approx_kpis(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     )
 
 
-def approx_daily_distinct(orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per order_date, estimated distinct orders and customers (repeats do not count)."""
+def approx_daily_distinct(orders: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Per order_date, estimated distinct orders and customers (repeats do not count).
+
+    The sketches list few values exactly before they start to estimate, so
+    small days are right; 2 ** 12 buckets err by about 1.6 %.
+    """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_buckets))
     return orders.groupBy("order_date").agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
+        F.coalesce(distinct("order_id"), F.lit(0)).alias("orders"),
+        F.coalesce(distinct("customer_id"), F.lit(0)).alias("customers"),
     )
 
 

@@ -8,6 +8,9 @@ reason:
 3. ``bad_number``: sales, profit or quantity is not a finite decimal number;
 4. ``non_positive_sales``: sales rounded half-even to four places is not above 0.
 
+A row that passes but holds what its columns cannot, such as a row_id that is
+not an integer or an amount of 10^10 or more, fails the job by name.
+
 Kept rows have their text trimmed (``order_id`` excepted), money rounded to
 four places, quantity truncated toward zero and an unparseable discount set to
 0. Everything is one narrow projection: no shuffle, whole-stage codegen.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import parse_feed_date
 from orderlake.functions.numbers import parse_decimal, round_money
 from orderlake.functions.text import unicode_trim
-from orderlake.schemas import CLEAN_LINE, FEED_COLUMNS, MONEY, RATE, RECEIVED_AT, TRIMMED_COLUMNS
+from orderlake.schemas import CLEAN_LINE, FEED_COLUMNS, MONEY, RATE, RECEIVED_AT, ROW_ID_TEXT, TRIMMED_COLUMNS
 
 REASONS = ("missing_value", "bad_date", "bad_number", "non_positive_sales")
 
@@ -29,20 +32,20 @@ _REASON = "_reject_reason"
 
 
 def _typed_columns() -> dict[str, Column]:
-    sales = round_money(parse_decimal("sales")).try_cast(MONEY)
-    profit = round_money(parse_decimal("profit")).try_cast(MONEY)
-    quantity = parse_decimal("quantity").try_cast("int")
-    discount = F.coalesce(round_money(parse_decimal("discount")).try_cast(RATE), F.lit(0).cast(RATE))
     return {
         "order_date": parse_feed_date("order_date"),
         "ship_date": parse_feed_date("ship_date"),
-        "sales": sales,
-        "profit": profit,
-        "quantity": quantity,
-        "discount": discount,
+        "sales": round_money(parse_decimal("sales")),
+        "profit": round_money(parse_decimal("profit")),
+        "quantity": parse_decimal("quantity"),
+        "discount": F.coalesce(round_money(parse_decimal("discount")), F.lit(0)),
     }
 
 
+# Types that parsed numbers have to fit in.
+_FITS = {"sales": MONEY, "profit": MONEY, "quantity": "int", "discount": RATE}
+
+
 def classify_lines(scanned: DataFrame) -> DataFrame:
     """Scanned feed rows with typed values and ``_reject_reason`` (NULL when kept).
 
@@ -72,24 +75,27 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
         .when(t("sales").isNull() | t("profit").isNull() | t("quantity").isNull(), F.lit(REASONS[2]))
         .when(t("sales") <= 0, F.lit(REASONS[3]))
     )
+    # The reason decides which rows stay, so these checks run whatever columns are read.
+    row_id = F.col("row_id").try_cast("bigint")
+    reason = reason.when(row_id.isNull(), F.raise_error(F.concat(F.lit("row_id is not an integer: "), F.col("row_id"))).cast("string"))
+    for name, kind in _FITS.items():
+        message = F.concat(F.lit(f"{name} of row_id "), F.col("row_id"), F.lit(f" does not fit {kind if isinstance(kind, str) else kind.simpleString()}: "), t(name).cast("string"))
+        reason = reason.when(t(name).try_cast(kind).isNull(), F.raise_error(message).cast("string"))
     with_reason = parsed.withColumn(_REASON, reason)
-    row_id_int = F.col("row_id").try_cast("bigint")
-    row_id = F.when(
-        F.col(_REASON).isNotNull() | row_id_int.isNotNull(),
-        row_id_int,
-    ).otherwise(F.raise_error(F.concat(F.lit("row_id is not an integer: "), F.col("row_id"))).cast("bigint"))
     out = []
     for field in CLEAN_LINE.fields:
         name = field.name
         if name == "row_id":
             out.append(row_id.alias(name))
+        elif name in _FITS:
+            out.append(t(name).try_cast(_FITS[name]).alias(name))
         elif name in typed:
             out.append(t(name).alias(name))
         elif name in TRIMMED_COLUMNS:
             out.append(unicode_trim(name).alias(name))
         else:
             out.append(F.col(name))
-    out.append(F.col("row_id").alias("_raw_row_id"))
+    out.append(F.col(ROW_ID_TEXT if ROW_ID_TEXT in scanned.columns else "row_id").alias("_raw_row_id"))
     if RECEIVED_AT in scanned.columns:
         out.append(F.col(RECEIVED_AT))
     out.append(F.col(_REASON))
@@ -110,7 +116,8 @@ def clean_lines(scanned: DataFrame, keep_received_at: bool = False) -> DataFrame
 def feed_rejects(scanned: DataFrame) -> DataFrame:
     """Every feed row that cleaning drops, with the first rule it fails.
 
-    Together with ``clean_lines`` it accounts for every feed row.
+    Together with ``clean_lines`` it accounts for every feed row. ``row_id`` is
+    the feed's own text if the scan kept it.
     """
     classified = classify_lines(scanned)
     received = F.col(RECEIVED_AT) if RECEIVED_AT in scanned.columns else F.lit(None).cast("timestamp")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import CLEAN_LINES_CTE
 from orderlake.operators.duplicates import latest_versions
-from orderlake.operators.model import model_order_items, model_orders
-from orderlake.schemas import MONEY
+from orderlake.operators.model import model_order_items
+from orderlake.schemas import MONEY, ORDER_HEADER, RECEIVED_AT
 
 
 def newest_feed_lines(lines_with_arrival: DataFrame) -> DataFrame:
@@ -39,18 +39,25 @@ def touched_orders(items: DataFrame, newest_lines: DataFrame) -> DataFrame:
 def refresh_orders(orders: DataFrame, upserted_items: DataFrame, newest_lines: DataFrame, items_before: DataFrame) -> DataFrame:
     """Order facts after an upsert: touched orders rebuilt, all others kept as they are.
 
-    A touched order's header rows and item counts come from its newest feed
-    lines, as in full modelling; its totals are the sums over all of its lines
-    in the upserted facts, so lines that the feed did not resend still count.
+    A touched order becomes one row. Its count and totals cover all of its
+    lines in the upserted facts, resent or not. Its header is that of its
+    newest feed line, or what the order had if the feed has no line of it any
+    more. An order that lost its last line goes.
     """
     touched = touched_orders(items_before, newest_lines)
     untouched = orders.join(touched, "order_id", "left_anti")
-    headers = model_orders(newest_lines.join(touched, "order_id", "left_semi")).drop("sales_total", "profit_total")
+    header = [c for c in ORDER_HEADER if c in orders.columns]
+    known = orders.join(touched, "order_id", "left_semi").select("order_id", F.struct(*header).alias("_h"), F.lit(None).cast("timestamp").alias("_at"), F.lit(0).cast("bigint").alias("_row"))
+    sent = newest_lines.select("order_id", F.struct(*header), F.col(RECEIVED_AT), -F.col("row_id"))
+    # Feed lines rank by arrival, then by lowest row_id, and before any known header.
+    rank = F.struct(F.col("_at").isNotNull(), "_at", "_row", "_h")
+    headers = known.union(sent).groupBy("order_id").agg(F.max_by("_h", rank).alias("_h")).select("order_id", "_h.*")
     totals = upserted_items.join(touched, "order_id", "left_semi").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_count"),
         F.bround(F.sum("sales_amount"), 4).cast(MONEY).alias("sales_total"),
         F.bround(F.sum("profit"), 4).cast(MONEY).alias("profit_total"),
     )
-    rebuilt = headers.join(totals, "order_id", "left").select(*orders.columns)
+    rebuilt = headers.join(totals, "order_id").select(*orders.columns)
     return untouched.select(*orders.columns).unionByName(rebuilt)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import analytics
 from orderlake.operators.selection import Selection, apply_selection, date_bounds, sales_lines
-from orderlake.session import checkpoint_root
+from orderlake.session import materialize
 from orderlake.sources.warehouse import Warehouse, read_warehouse
 
 
@@ -22,13 +24,14 @@ def dashboard_panels(w: Warehouse, selection: Selection, reuse_lines: bool = Tru
 
     Returns (panel, rank, data) with one row per panel entry and the entry's
     figures as JSON, so every panel stays a distributed result. The selected
-    lines are checkpointed once to the shared checkpoint folder and feed all
-    panels; the comparison reads the unselected lines for its earlier period.
+    lines are written once and feed all panels, each of which reads only its
+    columns; the comparison reads the unselected lines for its earlier period.
+    It takes dates that the selection leaves open from the orders.
     """
     sales = sales_lines(w.orders, w.customers, w.items, w.products)
     lines = apply_selection(sales, selection)
     if reuse_lines:
-        lines = lines.checkpoint(eager=True)
+        lines = materialize(lines.sparkSession, lines, "selected_lines")
     panels = [
         _panel("kpis", analytics.kpis(lines)),
         _panel("daily_trend", analytics.daily_trend(lines)),
@@ -44,9 +47,11 @@ def dashboard_panels(w: Warehouse, selection: Selection, reuse_lines: bool = Tru
         _panel("top_customers", analytics.top_customers(lines), "rank"),
         _panel("state_leaderboard", analytics.state_leaderboard(lines), "rank"),
     ]
-    if selection.start_date is not None and selection.end_date is not None:
-        comparison = analytics.compare_periods(sales, selection, date_bounds(w.orders))
-        panels.append(_panel("compare_periods", analytics.compare_periods_labels(comparison)))
+    bounds = date_bounds(w.orders)
+    first, last = bounds.first()
+    if first is not None:
+        dated = replace(selection, start_date=selection.start_date or str(first), end_date=selection.end_date or str(last))
+        panels.append(_panel("compare_periods", analytics.compare_periods_labels(analytics.compare_periods(sales, dated, bounds))))
     out = panels[0]
     for p in panels[1:]:
         out = out.unionByName(p)
@@ -55,5 +60,4 @@ def dashboard_panels(w: Warehouse, selection: Selection, reuse_lines: bool = Tru
 
 def dashboard_view(spark: SparkSession, location: str, selection: Selection | None = None) -> DataFrame:
     """The dashboard for a selection (default: everything) over a warehouse folder."""
-    checkpoint_root(spark)
     return dashboard_panels(read_warehouse(spark, location), selection or Selection())

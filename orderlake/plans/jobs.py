@@ -94,6 +94,11 @@ def late_feed_lines_job(spark: SparkSession, location: str) -> DataFrame:
     return duplicates.late_feed_lines(cleaning.clean_lines(scanned_feed(spark, location), keep_received_at=True))
 
 
+def current_feed_lines_job(spark: SparkSession, location: str) -> DataFrame:
+    """The newest clean version of every line under one header per order, fit to load."""
+    return duplicates.current_lines(cleaning.clean_lines(scanned_feed(spark, location), keep_received_at=True))
+
+
 # Modelling.
 
 def model_customers_job(spark: SparkSession, location: str) -> DataFrame:

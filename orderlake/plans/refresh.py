@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, marts, metrics, quality
-from orderlake.operators.marts import CUSTOMER_SUMMARY_SQL, DAILY_SALES_SQL, TOP_PRODUCTS_SQL
+from orderlake.operators import cleaning, duplicates, marts, metrics, quality
 from orderlake.operators.model import MODEL_ORDERS_CTE, Model, build_model
 from orderlake.schemas import BASE_TABLES, CLEAN_LINE, TOTAL
 from orderlake.session import materialize, new_work_dir
@@ -39,10 +38,13 @@ QUOTED_KEYS = 20
 
 
 class KeyValidationError(ValueError):
-    """Modelled tables hold repeated primary keys; nothing was written."""
+    """Modelled tables hold repeated primary keys; nothing was written.
 
-    def __init__(self, problems: dict[str, tuple[int, list[str]]]):
-        self.problems = problems
+    The message quotes some keys; ``repeated`` is a DataFrame of all of them.
+    """
+
+    def __init__(self, problems: dict[str, tuple[int, list[str]]], repeated: DataFrame):
+        self.problems, self.repeated = problems, repeated
         parts = [
             f"{table}: {count} repeated {LOAD_KEYS.get(table, 'key')} values, e.g. {', '.join(keys)}"
             for table, (count, keys) in problems.items()
@@ -64,7 +66,7 @@ def validate_keys(tables: dict[str, DataFrame], keys: dict[str, str] = LOAD_KEYS
         ]
         problems[row.table_name] = (row.n, examples)
     if problems:
-        raise KeyValidationError(problems)
+        raise KeyValidationError(problems, dupes)
 
 
 def _written(store: VersionedStore, version: str, names) -> dict[str, DataFrame]:
@@ -158,9 +160,14 @@ def refresh_warehouse(spark: SparkSession, model: Model, store: VersionedStore)
 
 
 def export_clean_csv(store: VersionedStore, tables: dict[str, DataFrame]) -> str:
-    """Write the four modelled tables as CSV folders into a new committed export version."""
+    """Write the four modelled tables as CSV folders into a new committed export version.
+
+    The dimensions are in order of their keys.
+    """
     version = store.new_version()
     for name, df in tables.items():
+        if name.startswith("dim_"):
+            df = df.orderBy(BASE_TABLES[name][1])
         files.write_csv(df, store.path(version, EXPORT_NAMES.get(name, name)))
     store.commit(version)
     return version
@@ -172,33 +179,38 @@ def full_refresh(
     warehouse_root: str,
     export_root: str,
     summary_root: str,
+    consolidate: bool = True,
 ) -> RefreshResult:
     """The whole batch job over a raw feed.
 
-    Scan (requiring the 21 columns), clean once into a written table, model,
-    validate keys, replace the warehouse and marts as one committed version,
-    summarise, write the summary as JSON and export the clean tables as CSV.
+    Scan (requiring the 21 columns), clean, consolidate to the current lines,
+    model, validate keys, replace the warehouse and marts as one committed
+    version, summarise, write the summary as JSON and export the clean tables
+    as CSV. Without ``consolidate`` a feed that repeats a line is refused. A
+    refused or stopped run leaves these folders as they were and can be run
+    again into the same ones.
     """
-    scanned = scan_feed(raw_feed)
-    work = f"{summary_root}/_clean_lines"
-    cleaning.clean_lines(scanned).write.mode("errorifexists").parquet(work)
-    lines = spark.read.parquet(work)
-    model = build_model(lines)
+    model = build_model(feed_lines(spark, raw_feed, consolidate))
     store = VersionedStore(spark, warehouse_root)
     version = refresh_warehouse(spark, model, store)
     summary = run_summary(store, version)
-    summary_path = f"{summary_root}/summary_json"
+    summary_path = f"{summary_root}/{version}/summary_json"
     files.write_json(summary, summary_path)
     export_store = VersionedStore(spark, export_root)
     export_clean_csv(export_store, _written(store, version, BASE_TABLES))
     return RefreshResult(version, warehouse_root, export_root, summary_path, spark.read.json(summary_path, schema=summary.schema))
 
 
+def feed_lines(spark: SparkSession, raw_feed: DataFrame, consolidate: bool = True) -> DataFrame:
+    """The feed's clean lines, written once; consolidated to its current state unless told otherwise."""
+    lines = cleaning.clean_lines(scan_feed(raw_feed), keep_received_at=consolidate)
+    return materialize(spark, duplicates.current_lines(lines) if consolidate else lines, "feed_lines")
+
+
 def full_refresh_run(spark: SparkSession, location: str) -> DataFrame:
     """Full refresh of a warehouse from ``<location>/order_feed.parquet``; returns the summary row.
 
-    Output goes to a fresh folder under the checkpoint root. A feed whose
-    model repeats an order or line key fails with ``KeyValidationError``.
+    Output goes to a fresh folder under the checkpoint root.
     """
     root = new_work_dir(spark, "full_refresh")
     raw = read_feed(spark, table_path(location, "order_feed"))
@@ -272,16 +284,16 @@ def warehouse_database_load(
     location: str,
     url: str | None = None,
     properties: dict[str, str] | None = None,
+    consolidate: bool = True,
 ) -> DataFrame:
-    """Model the feed and replace the four tables in a SQL database over JDBC.
+    """Model the feed's current lines and replace the four tables in a SQL database over JDBC.
 
     Keys are validated first; on failure the database is not touched. Without
     ``url`` an in-memory embedded Derby database private to this process is
     used. Returns (table_name, rows) counted in the target afterwards.
     """
     url = url or f"jdbc:derby:memory:orderlake_{uuid.uuid4().hex};create=true"
-    lines = materialize(spark, cleaning.clean_lines(scan_feed(read_feed(spark, table_path(location, "order_feed")))), "clean_lines")
-    tables = build_model(lines).tables()
+    tables = build_model(feed_lines(spark, read_feed(spark, table_path(location, "order_feed")), consolidate)).tables()
     validate_keys(tables)
     replace_tables_jdbc(spark, tables, url, properties)
     parts = None
@@ -295,7 +307,7 @@ def warehouse_database_load(
 
 def quarantine_rejects(spark: SparkSession, location: str, out_path: str | None = None) -> DataFrame:
     """Write every feed row that cleaning drops, with its reason, to a quarantine table."""
-    rejects = cleaning.feed_rejects(scan_feed(read_feed(spark, table_path(location, "order_feed"))))
+    rejects = cleaning.feed_rejects(scan_feed(read_feed(spark, table_path(location, "order_feed")), keep_row_id_text=True))
     path = out_path or f"{new_work_dir(spark, 'quarantine')}/feed_rejects"
     rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -310,11 +322,6 @@ UNION ALL SELECT 'orders_clean', count(*) FROM model_orders
 UNION ALL SELECT 'order_items_clean', count(*) FROM model_order_items
 """
 
-REFRESH_MARTS_SQL = f"""
-SELECT 'daily_sales' AS table_name, count(*)::BIGINT AS rows FROM ({DAILY_SALES_SQL})
-UNION ALL SELECT 'top_products', count(*) FROM ({TOP_PRODUCTS_SQL})
-UNION ALL SELECT 'customer_summary', count(*) FROM ({CUSTOMER_SUMMARY_SQL})
-"""
 
 __all__ = [
     "CLEAN_LINE",

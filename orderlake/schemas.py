@@ -31,6 +31,8 @@ FEED_COLUMNS = [
 
 # Arrival time of a feed line; carried by feeds that record it.
 RECEIVED_AT = "received_at"
+# The row_id as delivered, before the missing-value rule.
+ROW_ID_TEXT = "_row_id_text"
 
 # Run-together header spellings accepted for feed columns, after lower-casing.
 HEADER_ALIASES = {
@@ -171,10 +173,3 @@ BASE_TABLES = {
     "fact_orders": (FACT_ORDERS, "order_id"),
     "fact_order_items": (FACT_ORDER_ITEMS, "item_id"),
 }
-
-# Stored marts with their primary keys.
-MART_KEYS = {
-    "daily_sales": "order_date",
-    "top_products": "product_id",
-    "customer_summary": "customer_id",
-}

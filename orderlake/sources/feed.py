@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.text import null_if_token
-from orderlake.schemas import FEED_COLUMNS, HEADER_ALIASES, NULL_TOKENS, RECEIVED_AT
+from orderlake.schemas import FEED_COLUMNS, HEADER_ALIASES, NULL_TOKENS, RECEIVED_AT, ROW_ID_TEXT
 
 
 class MissingColumnsError(KeyError):
@@ -41,17 +41,20 @@ def require_columns(df: DataFrame, required: Sequence[str] = FEED_COLUMNS) -> Da
     return df
 
 
-def scan_feed(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+def scan_feed(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS, keep_row_id_text: bool = False) -> DataFrame:
     """The feed as text: normalised names, the 21 business columns plus received_at.
 
     A text value that equals a missing-value token, exactly and whole, becomes
     NULL before any trimming. Other values are unchanged; extra columns are dropped.
+    ``keep_row_id_text`` adds the row_id as delivered, for the quarantine.
     """
     df = require_columns(normalize_headers(raw))
     tokens = list(tokens)
     cols = [null_if_token(F.col(c).cast("string"), tokens).alias(c) for c in FEED_COLUMNS]
     if RECEIVED_AT in df.columns:
         cols.append(F.col(RECEIVED_AT))
+    if keep_row_id_text:
+        cols.append(F.col("row_id").cast("string").alias(ROW_ID_TEXT))
     return df.select(*cols)
 
 

@@ -27,7 +27,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by ``write_csv`` with the table's schema."""
+    """Read back a folder written by ``write_csv`` with the table's schema.
+
+    An empty field is NULL and a quoted empty one is empty text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -37,6 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        # The reader puts this value where a field is empty, so no text may equal it.
+        .option("nullValue", "\x00")
         .csv(path)
     )
 

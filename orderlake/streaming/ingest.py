@@ -1,33 +1,32 @@
 """Streaming ingest: clean arriving feed lines, drop exact repeats, append clean
 lines and quarantine rejects, resuming from checkpoints after a stop.
 
-One query reads the feed, drops exact repeats and classifies each line; every
-micro-batch then appends its clean lines and its rejects to folders named by
-the batch id. A batch id always carries the same rows, and a batch whose
-folder is already committed is skipped, so a replay after a stop adds
-nothing. De-duplication state is bounded by a watermark on ``received_at``:
-an exact repeat carries the same arrival time, so once the watermark passes
-it, any later copy is dropped as it should be.
+Each micro-batch writes its clean lines, its rejects and fingerprints of the
+rows it took into a folder of its own, and a marker that is created last makes
+that folder count. A batch that was stopped half-way is run again into a new
+folder, so nothing is lost and nothing counts twice. A repeat is equal in every
+column, its arrival time included, so a batch is compared only with what
+earlier ones took of the arrival days it holds, however late it comes.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.operators.cleaning import _REASON, classify_lines, clean_lines_cte
+from orderlake.operators.cleaning import clean_lines, clean_lines_cte, feed_rejects
 from orderlake.schemas import CLEAN_LINE, FEED_COLUMNS, RECEIVED_AT
 from orderlake.session import new_work_dir
 from orderlake.sources.feed import normalize_headers, scan_feed
 from orderlake.sources.warehouse import _fs, table_path
 from orderlake.streaming.source import read_feed_stream
 
-# How far arrival times may run behind the newest one seen before a repeat
-# is no longer recognised.
-DEFAULT_WATERMARK = "7 days"
+ARRIVAL_DAY = "_arrival_day"
+FINGERPRINT = ["_print_a", "_print_b"]
 
 
 @dataclass(frozen=True)
@@ -36,54 +35,70 @@ class IngestPaths:
 
     root: str
 
-    @property
-    def clean(self) -> str:
-        return f"{self.root}/clean_lines"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
+    def part(self, attempt: str, name: str) -> str:
+        return f"{self.root}/batches/{attempt}/{name}"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-
-def classified_stream(spark: SparkSession, feed_path: str, watermark: str = DEFAULT_WATERMARK,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Scanned, de-duplicated and classified feed lines as a stream."""
-    raw = normalize_headers(read_feed_stream(spark, feed_path, max_files_per_trigger))
-    deduped = raw.withWatermark(RECEIVED_AT, watermark).dropDuplicates([*FEED_COLUMNS, RECEIVED_AT])
-    return classify_lines(scan_feed(deduped))
-
-
-def _write_once(df: DataFrame, target: str) -> None:
-    fs, p = _fs(df.sparkSession, f"{target}/_SUCCESS")
-    if not fs.exists(p):
-        df.write.mode("append").parquet(target)
+    def finished(self, spark: SparkSession) -> dict[int, str]:
+        """Folder name of every finished batch, by batch number."""
+        fs, p = _fs(spark, f"{self.root}/finished")
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return {int(number): self._attempt(fs, spark, number) for number in names}
+
+    def _attempt(self, fs, spark: SparkSession, number: str) -> str:
+        _, p = _fs(spark, f"{self.root}/finished/{number}")
+        return fs.listStatus(p)[0].getPath().getName()
+
+    def finish(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        """Let a batch count, with what this attempt wrote."""
+        fs, p = _fs(spark, f"{self.root}/finished/{batch_id}/{attempt}")
+        fs.mkdirs(p)
+
+
+def _with_fingerprint(raw: DataFrame) -> DataFrame:
+    columns = [*FEED_COLUMNS, RECEIVED_AT]
+    # NULL and empty text hash alike unless told apart.
+    told_apart = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return raw.select(
+        *columns,
+        F.coalesce(F.to_date(RECEIVED_AT), F.lit("1970-01-01").cast("date")).alias(ARRIVAL_DAY),
+        F.xxhash64(F.lit(1), *told_apart).alias(FINGERPRINT[0]),
+        F.xxhash64(F.lit(2), *told_apart).alias(FINGERPRINT[1]),
+    )
 
 
 def _write_batch(paths: IngestPaths):
     clean_cols = [f.name for f in CLEAN_LINE.fields] + [RECEIVED_AT]
+    prints = [ARRIVAL_DAY, *FINGERPRINT]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_once(batch.where(F.col(_REASON).isNull()).select(*clean_cols), f"{paths.clean}/batch_id={batch_id}")
-            rejects = batch.where(F.col(_REASON).isNotNull()).select(
-                F.col("_raw_row_id").alias("row_id"), "order_id", RECEIVED_AT, F.col(_REASON).alias("reason")
-            )
-            _write_once(rejects, f"{paths.rejects}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        done = paths.finished(spark)
+        if batch_id in done:
+            return
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        rows = _with_fingerprint(batch).distinct()
+        taken = [paths.part(name, "taken") for name in done.values()]
+        if taken:
+            rows = rows.join(spark.read.schema(rows.select(*prints).schema).parquet(*taken), prints, "left_anti")
+        staged = paths.part(attempt, "rows")
+        rows.write.parquet(staged)
+        rows = spark.read.parquet(staged)
+        rows.select(*prints).write.parquet(paths.part(attempt, "taken"))
+        lines = scan_feed(rows, keep_row_id_text=True)
+        clean_lines(lines, keep_received_at=True).select(*clean_cols).write.parquet(paths.part(attempt, "clean_lines"))
+        feed_rejects(lines).write.parquet(paths.part(attempt, "rejects"))
+        paths.finish(spark, batch_id, attempt)
 
     return write
 
 
-def start_ingest(spark: SparkSession, feed_path: str, paths: IngestPaths, watermark: str = DEFAULT_WATERMARK,
-                 max_files_per_trigger: int | None = None, trigger: dict | None = None):
+def start_ingest(spark: SparkSession, feed_path: str, paths: IngestPaths, max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Start the ingest query; returns its StreamingQuery handle."""
     return (
-        classified_stream(spark, feed_path, watermark, max_files_per_trigger)
+        normalize_headers(read_feed_stream(spark, feed_path, max_files_per_trigger))
         .writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint("ingest"))
         .foreachBatch(_write_batch(paths))
@@ -92,11 +107,10 @@ def start_ingest(spark: SparkSession, feed_path: str, paths: IngestPaths, waterm
     )
 
 
-def run_ingest(spark: SparkSession, feed_path: str, root: str, watermark: str = DEFAULT_WATERMARK,
-               max_files_per_trigger: int | None = None) -> IngestPaths:
+def run_ingest(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None) -> IngestPaths:
     """Process everything available, resuming from ``root``'s checkpoints, then stop."""
     paths = IngestPaths(root)
-    start_ingest(spark, feed_path, paths, watermark, max_files_per_trigger).awaitTermination()
+    start_ingest(spark, feed_path, paths, max_files_per_trigger).awaitTermination()
     return paths
 
 
@@ -113,21 +127,19 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*").select(*schema.fieldNames())
+def _read_batches(spark: SparkSession, paths: IngestPaths, name: str, schema: T.StructType) -> DataFrame:
+    folders = [paths.part(attempt, name) for attempt in paths.finished(spark).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The clean lines an ingest has appended, with their arrival time."""
-    return _read_batches(spark, paths.clean, CLEAN_SCHEMA)
+    return _read_batches(spark, paths, "clean_lines", CLEAN_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The quarantined rows of an ingest."""
-    return _read_batches(spark, paths.rejects, REJECT_SCHEMA)
+    return _read_batches(spark, paths, "rejects", REJECT_SCHEMA)
 
 
 # Expected-result SQL (DuckDB) over order_feed: clean lines of the distinct feed rows.

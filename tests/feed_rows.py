@@ -14,8 +14,8 @@ FEED_SCHEMA = T.StructType(
 )
 
 BASE = dict(
-    ship_date="11/11/2016", ship_mode="Second Tier", segment="Consumer", country="Testland",
-    city="Lakeside", postal_code="42420", region="South", sub_category="Chairs",
+    ship_date="8/1/2022", ship_mode="Second Tier", segment="Consumer", country="Testland",
+    city="Millbrook", postal_code="00917", region="North", sub_category="Sundry",
 )
 
 
@@ -33,17 +33,15 @@ def line(row_id, order_id, order_date, customer_id, state, product_id, category,
     return tuple(values[c] for c in FEED_COLUMNS) + (received,)
 
 
-def five_lines():
-    """Five made-up order lines in three orders (two in O1, one in O2, two in O3)."""
+def small_feed():
+    """Six lines made up for the tests: four orders of three customers for four products."""
     return [
-        line(1, "O1", "11/8/2016", "C1", "Kentucky", "P1", "Furniture", "261.96", "2", "0", "41.9136"),
-        line(2, "O1", "11/8/2016", "C1", "Kentucky", "P2", "Furniture", "731.94", "3", "0", "219.582"),
-        line(3, "O2", "6/12/2016", "C2", "California", "P3", "Office Supplies", "14.62", "2", "0", "6.8714",
-             ship_date="6/16/2016"),
-        line(4, "O3", "10/11/2015", "C3", "Florida", "P4", "Furniture", "957.5775", "5", "0.45", "-383.031",
-             ship_date="10/18/2015"),
-        line(5, "O3", "10/11/2015", "C3", "Florida", "P5", "Office Supplies", "22.368", "2", "0.2", "2.5164",
-             ship_date="10/18/2015"),
+        line(1, "K-10", "3/4/2022", "U1", "Norvale", "W1", "Lighting", "40.5", "3", "0", "10.25"),
+        line(2, "K-10", "3/4/2022", "U1", "Norvale", "W2", "Paper", "19.5", "10", "0.1", "4"),
+        line(3, "K-11", "3/5/2022", "U1", "Norvale", "W1", "Lighting", "27", "2", "0", "6.8", ship_mode="Same Day"),
+        line(4, "K-12", "3/4/2022", "U2", "Eastmoor", "W3", "Paper", "80.125", "1", "0.3", "-12.5", region="East"),
+        line(5, "K-12", "3/4/2022", "U2", "Eastmoor", "W2", "Paper", "5.875", "3", "0", "1.2", region="East"),
+        line(6, "K-13", "7/19/2022", "U3", "Westfold", "W4", "Storage", "62", "4", "0.2", "9", segment="Corporate"),
     ]
 
 

@@ -45,7 +45,9 @@ def test_dashboard_panels_match_the_queries(spark, odd):
     assert len(by_panel["product_performance"]) == jobs.product_performance_job(spark, odd).count()
     assert {p["value"] for p in by_panel["leaders"]} == {r.value for r in jobs.leaders_job(spark, odd).collect()}
     assert len(by_panel["top_n_products"]) == 10 and len(by_panel["state_leaderboard"]) == 15
-    assert "compare_periods" not in by_panel
+    compared = by_panel["compare_periods"]
+    assert [c["metric"] for c in compared] == ["revenue", "profit", "orders", "customers", "margin", "aov"]
+    assert all(c["current"] is not None and c["previous"] is None for c in compared)
 
 
 def test_report_lists_are_bounded(spark, odd):

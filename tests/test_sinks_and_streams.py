@@ -20,7 +20,7 @@ from orderlake.sources.feed import scan_feed
 from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
 from orderlake.sources.warehouse import VersionedStore
 from orderlake.streaming import daily, ingest
-from tests.feed_rows import feed, five_lines, line
+from tests.feed_rows import feed, small_feed, line
 from tests.sql_support import assert_same, duck
 
 
@@ -29,7 +29,7 @@ def _model(spark, rows):
 
 
 def test_csv_export_round_trip(spark, scratch):
-    rows = five_lines() + [
+    rows = small_feed() + [
         line(6, "O4", "1/2/2017", "C4", "Isleby", "P6", "Furniture", "1", "1", "0", "0",
              product_name='Desk, "Oak", 2 m', customer_name="O'Hara-Łukasz"),
     ]
@@ -49,22 +49,22 @@ def test_json_keeps_nulls_and_unicode(spark, scratch):
 
 
 def test_failed_refresh_leaves_previous_warehouse(spark, scratch):
-    first = refresh.full_refresh(spark, feed(spark, five_lines()), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run1")
+    first = refresh.full_refresh(spark, feed(spark, small_feed()), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run1")
     store = VersionedStore(spark, f"{scratch}/wh")
     assert store.current() == first.version
-    assert first.summary.first().orders == 3
-    repeated = five_lines() + [five_lines()[0]]
+    assert first.summary.first().orders == 4
+    repeated = small_feed() + [small_feed()[0]]
     with pytest.raises(refresh.KeyValidationError, match="fact_order_items"):
-        refresh.full_refresh(spark, feed(spark, repeated), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run2")
+        refresh.full_refresh(spark, feed(spark, repeated), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run2", consolidate=False)
     assert store.current() == first.version
-    assert store.read("fact_orders").count() == 3
+    assert store.read("fact_orders").count() == 4
 
 
 def test_refresh_summary(spark, scratch):
-    result = refresh.full_refresh(spark, feed(spark, five_lines()), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run")
+    result = refresh.full_refresh(spark, feed(spark, small_feed()), f"{scratch}/wh", f"{scratch}/ex", f"{scratch}/run")
     s = result.summary.first()
-    assert (s.customers, s.products, s.orders, s.order_items) == (3, 5, 3, 5)
-    assert (s.top_category, s.top_state, str(s.best_day)) == ("Furniture", "Kentucky", "2016-11-08")
+    assert (s.customers, s.products, s.orders, s.order_items) == (3, 4, 4, 6)
+    assert (s.top_category, s.top_state, str(s.best_day)) == ("Paper", "Norvale", "2022-03-04")
     assert s.quality_issues == []
     assert sorted(VersionedStore(spark, f"{scratch}/wh").tables()) == sorted(
         [*BASE_TABLES, "daily_sales", "top_products", "customer_summary"])
@@ -72,11 +72,11 @@ def test_refresh_summary(spark, scratch):
 
 def test_jdbc_replace_is_not_append(spark):
     url = "jdbc:derby:memory:orderlake_test_replace;create=true"
-    tables = _model(spark, five_lines()).tables()
+    tables = _model(spark, small_feed()).tables()
     replace_tables_jdbc(spark, tables, url)
     replace_tables_jdbc(spark, tables, url)
     counts = {name: count_rows_jdbc(spark, url, name).first()[0] for name in tables}
-    assert counts == {"dim_customers": 3, "dim_products": 5, "fact_orders": 3, "fact_order_items": 5}
+    assert counts == {"dim_customers": 3, "dim_products": 4, "fact_orders": 4, "fact_order_items": 6}
 
 
 def _split_feed(spark, location, scratch, parts=4):
@@ -132,15 +132,15 @@ def test_tab_separated_feed(spark, scratch):
               "Segment", "Country", "City", "State", "Postal Code", "Region", "Product ID", "Category",
               "Sub-Category", "Product Name", "Sales", "Quantity", "Discount", "Profit"]
     # A made-up line: quoted name with doubled quotes and a comma, a region token and a padded city.
-    values = ["7", "O7", "11/8/2016", "11/11/2016", "Second Tier", "C7", "Ann O'Hara", "Consumer", "Testland",
-              "  Lakeside ", "Isleby", "02420", "NA", "P7", "Furniture", "Chairs", '"Desk, ""Oak"""', "261.96",
-              "2", "0", "41.9136"]
+    values = ["7", "O7", "5/2/2023", "5/6/2023", "Second Tier", "C7", "Ann O'Hara", "Consumer", "Testland",
+              "  Lakeside ", "Isleby", "00917", "NA", "P7", "Furniture", "Chairs", '"Desk, ""Oak"""', "88.4",
+              "5", "0", "17.25"]
     path = f"{scratch}/feed.tsv"
     with open(path, "w", encoding="utf-8") as f:
         f.write("\t".join(header) + "\n" + "\t".join(values) + "\n")
     row = scan_feed(read_feed(spark, path, "tsv")).first()
     assert (row.row_id, row.sub_category, row.product_name) == ("7", "Chairs", 'Desk, "Oak"')
-    assert (row.region, row.city, row.postal_code) == (None, "  Lakeside ", "02420")
+    assert (row.region, row.city, row.postal_code) == (None, "  Lakeside ", "00917")
     assert cleaning.feed_rejects(scan_feed(read_feed(spark, path, "tsv"))).first().reason == "missing_value"
 
 
