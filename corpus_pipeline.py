@@ -25,7 +25,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class."""
     classes = near_duplicates.near_duplicate_classes(spark, docs)
-    return docs.join(classes.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = classes.where("doc_id != component_id").select("doc_id").distinct()
+    # Their number grows with the corpus, so the join is a shuffled one at every size.
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -265,7 +265,8 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: in
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     placed = tiled.select("node", "component", "tiles", "tile", other.alias("other")).where("tile != other or tiles = 1")
     pairs = placed.select("node", F.struct("component", F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))
-    gathered = usable_texts.join(pairs, F.col("doc_id") == F.col("node")).select(F.xxhash64("pair").alias("block"), "doc_id", "text")
+    # Pairs grow with the corpus, so texts are shuffled to them at every size.
+    gathered = usable_texts.join(pairs.hint("merge"), F.col("doc_id") == F.col("node")).select(F.xxhash64("pair").alias("block"), "doc_id", "text")
     verified = gathered.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_compare, "a long, b long")
     linked = components(spark, verified)
     classes = equal.join(linked, F.col("first") == F.col("node"), "left").select(
