@@ -18,7 +18,7 @@ from orderlake.operators.model import MODEL_ORDERS_CTE, Model, build_model
 from orderlake.schemas import BASE_TABLES, CLEAN_LINE, TOTAL
 from orderlake.session import materialize, new_work_dir
 from orderlake.sources import files
-from orderlake.sources.feed import read_feed, scan_feed
+from orderlake.sources.feed import MALFORMED, read_feed, read_tsv_rows, scan_feed
 from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
 from orderlake.sources.warehouse import VersionedStore, Warehouse, read_warehouse, table_path
 
@@ -313,6 +313,18 @@ def quarantine_rejects(spark: SparkSession, location: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+def text_feed_load(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Clean lines of a feed that comes as tab-separated text files.
+
+    Rows with a wrong number of fields go to a quarantine table as their
+    original text; all others load.
+    """
+    rows = materialize(spark, read_tsv_rows(spark, path), "text_rows")
+    bad = quarantine_path or f"{new_work_dir(spark, 'quarantine')}/malformed_rows"
+    rows.where(F.col(MALFORMED).isNotNull()).select(F.col(MALFORMED).alias("row")).write.mode("errorifexists").parquet(bad)
+    return cleaning.clean_lines(scan_feed(rows.where(F.col(MALFORMED).isNull()).drop(MALFORMED)))
+
+
 # Expected-result SQL (DuckDB) for the row counts the export and mart refresh return.
 CLEAN_FEED_EXPORT_SQL = f"""
 WITH {MODEL_ORDERS_CTE}

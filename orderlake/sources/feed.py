@@ -58,22 +58,36 @@ def scan_feed(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS, keep_row_id_t
     return df.select(*cols)
 
 
-def read_feed_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated feed with a header line, every column read as text.
+MALFORMED = "_malformed_row"
+
+
+def read_tsv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of tab-separated files with a header line each, every column read as text.
 
-    Doubled quotes inside quoted fields are undone; no value is trimmed.
+    Quoted fields may hold tabs, line breaks and doubled quotes; no value is
+    trimmed. A row with too many or too few fields has its original text in
+    ``_malformed_row``, which is NULL for all others.
     """
-    return (
+    reader = (
         spark.read.option("sep", "\t")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("inferSchema", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        # A row's fields are only counted if all of them are read.
+        .option("columnPruning", False)
+        .option("columnNameOfCorruptRecord", MALFORMED)
     )
+    names = reader.csv(path).columns
+    return reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, MALFORMED]])).csv(path)
+
+
+def read_feed_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed rows of a tab-separated feed, as ``read_tsv_rows`` reads them."""
+    return read_tsv_rows(spark, path).where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -145,3 +145,18 @@ def test_ingest_takes_late_files_and_replays_a_stopped_batch(spark, scratch, mon
             monkeypatch.setattr(ingest.IngestPaths, "finish", finish)
         paths = ingest.run_ingest(spark, f"{scratch}/inbox", f"{scratch}/out")
     assert sorted(r.row_id for r in ingest.read_clean(spark, paths).collect()) == [1, 6]
+
+
+def test_text_rows_survive_or_are_quarantined_whole(spark, scratch):
+    from orderlake.plans import refresh
+    from orderlake.schemas import FEED_COLUMNS
+
+    good = list(small_feed()[0][:-1])
+    good[FEED_COLUMNS.index("product_name")] = '"Lamp ""Ö""\twith\nback\\slash"'
+    rows = [FEED_COLUMNS, good, good + ["one too many"], good[:-1]]
+    with open(f"{scratch}/feed.tsv", "w", encoding="utf-8") as f:
+        f.write("\n".join("\t".join(r) for r in rows) + "\n")
+    got = refresh.text_feed_load(spark, f"{scratch}/feed.tsv", f"{scratch}/bad").collect()
+    assert [r.product_name for r in got] == ['Lamp "Ö"\twith\nback\\slash']
+    bad = sorted((r.row.rstrip("\n") for r in spark.read.parquet(f"{scratch}/bad").collect()), key=len)
+    assert bad == ["\t".join(r) for r in (good[:-1], good + ["one too many"])]
