@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.schemas import BASE_TABLES
 
 _COMMIT = "_committed"
+# How reads of a database's fact tables are split, and over how many connections.
+SPLIT_BY = {"fact_orders": "order_date", "fact_order_items": "item_id"}
+READ_CONNECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,24 @@ def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 
 def read_warehouse_jdbc(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> Warehouse:
-    """The four base tables from a SQL database reachable over JDBC."""
+    """The four base tables from a SQL database reachable over JDBC.
+
+    The facts are read over several connections, orders by date and lines by id.
+    """
     props = properties or {}
-    t = {name: spark.read.jdbc(url, name, properties=props) for name in BASE_TABLES}
+
+    def read(name: str) -> DataFrame:
+        table = spark.read.jdbc(url, name, properties=props)
+        column = next((c for c in table.columns if c.lower() == SPLIT_BY.get(name)), None)
+        if column is None:
+            return table
+        low, high = spark.read.jdbc(url, f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}) t', properties=props).first()
+        if low is None or low == high:
+            return table
+        split = {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(READ_CONNECTIONS)}
+        return spark.read.format("jdbc").options(**props, **split, url=url, dbtable=name).load()
+
+    t = {name: read(name) for name in BASE_TABLES}
     return Warehouse(t["dim_customers"], t["dim_products"], t["fact_orders"], t["fact_order_items"])
 
 

@@ -79,6 +79,21 @@ def test_jdbc_replace_is_not_append(spark):
     assert counts == {"dim_customers": 3, "dim_products": 4, "fact_orders": 4, "fact_order_items": 6}
 
 
+def test_warehouse_comes_back_from_a_database(spark):
+    from orderlake.sources.warehouse import read_warehouse_jdbc
+
+    url = "jdbc:derby:memory:orderlake_test_read;create=true"
+    tables = _model(spark, small_feed() + [line(7, "K-14", "1/1/2023", "U1", "Norvale", "W9", "Paper", "1", "1", "0", "0", product_name="long " * 900)]).tables()
+    replace_tables_jdbc(spark, tables, url)
+    back = read_warehouse_jdbc(spark, url).tables()
+    assert all(sorted(back[name].collect()) == sorted(df.collect()) for name, df in tables.items())
+    assert back["fact_order_items"].rdd.getNumPartitions() > 1
+    broken = tables | {"fact_order_items": tables["fact_order_items"].selectExpr("cast(raise_error('stopped') as bigint) as item_id")}
+    with pytest.raises(Exception, match="stopped"):
+        replace_tables_jdbc(spark, broken, url)
+    assert read_warehouse_jdbc(spark, url).items.count() == 7
+
+
 def _split_feed(spark, location, scratch, parts=4):
     """Write the feed as ``parts`` files in arrival order, staged outside the stream folder."""
     src = spark.read.parquet(f"{location}/order_feed.parquet")
