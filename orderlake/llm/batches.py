@@ -20,6 +20,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int =
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+    # Python processes outlive their tasks, and so does what they hold.
+    pa.default_memory_pool().release_unused()
 
 
 BASE = 0x9E3779B97F4A7C15

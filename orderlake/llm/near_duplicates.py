@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import BASE, mixed, packed_by_group, ranges, span_hashes, text_slices, unpacked
 from orderlake.llm.columns import read_table
 from orderlake.llm.components import components
+from orderlake.llm.tokens import forget_encoder
 from orderlake.session import materialize
 
 SHINGLE = 5
@@ -193,6 +194,7 @@ def exact_links(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_encoder()
     for batch in text_slices(batches, 1, SLICE_BYTES):
         hashes, sizes = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
         sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(hashes ^ np.uint64(salt))))[np.append(0, np.cumsum(sizes))] if len(hashes) else np.zeros(len(sizes) + 1, np.uint64)) for salt in (1, 2)]

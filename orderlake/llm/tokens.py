@@ -37,6 +37,11 @@ def encoder(path: str) -> "BatchEncoder":
     return BatchEncoder(path)
 
 
+def forget_encoder() -> None:
+    """Free the pieces that earlier tasks left in this process, before work that needs the memory."""
+    encoder.cache_clear()
+
+
 class BatchEncoder:
     """Encodes lists of texts; special tokens in a text count as ordinary text."""
 
