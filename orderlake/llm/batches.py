@@ -10,14 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices whose texts add up to ``max_bytes`` at most, or hold a single longer text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4 << 20, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of ``max_rows`` at most whose texts add up to ``max_bytes`` at most, or that hold a single longer text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+            last = min(last, first + (max_rows or batch.num_rows))
             yield batch.slice(first, last - first)
             first = last
     # Python processes outlive their tasks, and so does what they hold.

@@ -35,7 +35,7 @@ PARTS, MAX_CUTS = 48, 16
 SKETCH_BITS = 256
 # Shingle hashes have 52 bits, so that a document's place in its slice fits above them.
 HASH_BITS = 52
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 64 - HASH_BITS
 # Blocks are compared in tiles of so many documents, two tiles to a task.
 TILE = 160
 SIGNED = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("sketch", "<u8", SKETCH_BITS // 64), ("slack", "<u2")])
@@ -44,9 +44,12 @@ SIGNED = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("sketch", "<u8", SK
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, ascending, end to end, and the size of each set.
 
+    Takes SLICE_ROWS texts at most, since keys have no room for more places.
     A text with fewer words than a shingle has its whole sequence of words as
     its only element; without words the set is empty.
     """
+    if len(texts) > SLICE_ROWS:
+        raise ValueError(f"{len(texts)} texts at once, {SLICE_ROWS} at most")
     data = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
     data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -195,7 +198,7 @@ def exact_links(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forget_encoder()
-    for batch in text_slices(batches, 1, SLICE_BYTES):
+    for batch in text_slices(batches, 1, SLICE_BYTES, SLICE_ROWS):
         hashes, sizes = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
         sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(hashes ^ np.uint64(salt))))[np.append(0, np.cumsum(sizes))] if len(hashes) else np.zeros(len(sizes) + 1, np.uint64)) for salt in (1, 2)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *[pa.array(s.view(np.int64)) for s in sums]], ["doc_id", "n_shingles", "set_a", "set_b"])
@@ -203,7 +206,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sign(n_groups: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1, 4 * SLICE_BYTES):
+        for batch in text_slices(batches, 1, 4 * SLICE_BYTES, SLICE_ROWS):
             parts = []
             for own in text_slices(iter([batch]), 1, SLICE_BYTES):
                 parts.append(signatures(*shingle_sets([text or "" for text in own.column(1).to_pylist()]), own.column(0).to_numpy()))

@@ -65,3 +65,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(7, i) for i in range(200, 260)] + [(5, 5), (260, 261), (261, 200)]
     got = dict(map(tuple, components(spark, spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 100 for i in range(100, 131)} | {7: 7} | {i: 7 for i in range(200, 262)}
+
+
+def test_many_short_texts_in_one_batch(spark, documents):
+    n = 5000
+    rows = [(i, f"a{i} b{i} c{i}", "s") for i in range(n)] + [(n + i, f"a{i} b{i} c{i}", "s") for i in range(n)]
+    got = near_duplicates.near_duplicate_classes(spark, documents(rows).coalesce(1)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (1, i % n) for i in range(2 * n)}
