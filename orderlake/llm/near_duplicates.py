@@ -256,17 +256,17 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: in
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups = min(50_000, 4 + int(total) // group_bytes)
     usable_texts = texts.where("doc_id is not null")
+    # One document stands for all with an equal set, so that no signature gathers copies.
+    standing = usable_texts.join(equal.select("first").hint("merge"), F.col("doc_id") == F.col("first"), "left_semi")
     likely = (
-        usable_texts.mapInArrow(_sign(n_groups), "group int, rows binary")
+        standing.mapInArrow(_sign(n_groups), "group int, rows binary")
         .repartitionById(n_groups, F.col("group")).select("rows")
         .mapInArrow(_tie, "a long, b long")
     )
     blocks = components(spark, likely)
-    # One document stands for all with an equal set; blocks of one need no look.
-    alone = blocks.join(equal.select("first"), F.col("node") == F.col("first"), "left_semi")
-    sized = alone.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("component").alias("c"), F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    sized = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select(F.col("component").alias("c"), F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    tiled = alone.join(sized, F.col("component") == F.col("c")).withColumn("tile", tile)
+    tiled = blocks.join(sized, F.col("component") == F.col("c")).withColumn("tile", tile)
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     placed = tiled.select("node", "component", "tiles", "tile", other.alias("other")).where("tile != other or tiles = 1")
     pairs = placed.select("node", F.struct("component", F.least("tile", "other"), F.greatest("tile", "other")).alias("pair"))

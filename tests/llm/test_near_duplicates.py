@@ -72,3 +72,10 @@ def test_many_short_texts_in_one_batch(spark, documents):
     rows = [(i, f"a{i} b{i} c{i}", "s") for i in range(n)] + [(n + i, f"a{i} b{i} c{i}", "s") for i in range(n)]
     got = near_duplicates.near_duplicate_classes(spark, documents(rows).coalesce(1)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (1, i % n) for i in range(2 * n)}
+
+
+def test_exact_copies_are_not_tied_one_by_one(spark, documents, monkeypatch):
+    tied = []
+    monkeypatch.setattr(near_duplicates, "components", lambda spark, links: tied.append(links.count()) or components(spark, links))
+    got = near_duplicates.near_duplicate_classes(spark, documents([(i, "one text that all of them share", "s") for i in range(40)])).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 40 and tied == [0, 0]
