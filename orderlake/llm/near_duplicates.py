@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ SKETCH_BITS = 256
 # Shingle hashes have 52 bits, so that a document's place in its slice fits above them.
 HASH_BITS = 52
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 64 - HASH_BITS
-# Blocks are compared in tiles of so many documents, two tiles to a task.
-TILE = 160
+# Blocks are compared in tiles of about so many documents and bytes at most, two tiles to a task.
+TILE, TILE_BYTES = 160, 4 << 20
 SIGNED = np.dtype([("signature", "<u8"), ("doc_id", "<i8"), ("sketch", "<u8", SKETCH_BITS // 64), ("slack", "<u2")])
 
 
@@ -201,7 +202,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 1, SLICE_BYTES, SLICE_ROWS):
         hashes, sizes = shingle_sets([text or "" for text in batch.column(1).to_pylist()])
         sums = [np.diff(np.append(np.uint64(0), np.cumsum(mixed(hashes ^ np.uint64(salt))))[np.append(0, np.cumsum(sizes))] if len(hashes) else np.zeros(len(sizes) + 1, np.uint64)) for salt in (1, 2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *[pa.array(s.view(np.int64)) for s in sums]], ["doc_id", "n_shingles", "set_a", "set_b"])
+        n_bytes = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *[pa.array(s.view(np.int64)) for s in sums], n_bytes], ["doc_id", "n_shingles", "set_a", "set_b", "n_bytes"])
 
 
 def _sign(n_groups: int):
@@ -222,23 +224,27 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links of rows (block, doc_id, text) that arrive sorted by block."""
-    def links(ids: list[int], texts: list[str]) -> pa.RecordBatch:
-        ids = np.array(ids, np.int64)
-        root = exact_links(*shingle_sets(texts))
+    def links(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, hashes, sizes = map(np.concatenate, zip(*held))
+        root = exact_links(hashes, sizes)
         far = root != np.arange(len(ids))
         return pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(ids[root[far]])], ["a", "b"])
 
-    block, ids, texts = None, [], []
-    for batch in batches:
-        for key, doc_id, text in zip(*[c.to_pylist() for c in batch.columns]):
-            if key != block:
-                if len(ids) > 1:
-                    yield links(ids, texts)
-                block, ids, texts = key, [], []
-            ids.append(doc_id)
-            texts.append(text)
-    if len(ids) > 1:
-        yield links(ids, texts)
+    # Texts become sets slice by slice; only the sets of a block are held together.
+    block, held = None, []
+    for batch in text_slices(batches, 2, SLICE_BYTES, SLICE_ROWS):
+        blocks, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        hashes, sizes = shingle_sets([text or "" for text in batch.column(2).to_pylist()])
+        edges = np.append(0, np.cumsum(sizes))
+        starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])).tolist()
+        for start, end in zip(starts, [*starts[1:], len(ids)]):
+            if held and blocks[start] != block:
+                yield links(held)
+                held = []
+            block = blocks[start]
+            held.append((ids[start:end], hashes[edges[start] : edges[end]], sizes[start:end]))
+    if held:
+        yield links(held)
 
 
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: int = 16 << 20) -> DataFrame:
@@ -250,9 +256,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: in
     count as one document. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
-    sets = materialize(spark, texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long"), "sets")
+    sets = materialize(spark, texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, n_bytes long"), "sets")
     usable = sets.where("n_shingles > 0 and doc_id is not null")
-    equal = materialize(spark, usable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first")), "equal_sets")
+    equal = materialize(spark, usable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first"), F.max("n_bytes").alias("n_bytes")), "equal_sets")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups = min(50_000, 4 + int(total) // group_bytes)
     usable_texts = texts.where("doc_id is not null")
@@ -264,7 +270,10 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: in
         .mapInArrow(_tie, "a long, b long")
     )
     blocks = components(spark, likely)
-    sized = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select(F.col("component").alias("c"), F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+    weighed = blocks.join(equal.select("first", "n_bytes"), F.col("node") == F.col("first"))
+    # More tiles than documents would only repeat texts.
+    tiles = F.least("n", F.greatest(F.ceil(F.col("n") / TILE), F.ceil(F.col("n_bytes") / TILE_BYTES))).cast("int")
+    sized = weighed.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("n_bytes")).select(F.col("component").alias("c"), tiles.alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     tiled = blocks.join(sized, F.col("component") == F.col("c")).withColumn("tile", tile)
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))

@@ -79,3 +79,21 @@ def test_exact_copies_are_not_tied_one_by_one(spark, documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "components", lambda spark, links: tied.append(links.count()) or components(spark, links))
     got = near_duplicates.near_duplicate_classes(spark, documents([(i, "one text that all of them share", "s") for i in range(40)])).collect()
     assert {r.component_id for r in got} == {0} and len(got) == 40 and tied == [0, 0]
+
+
+def test_blocks_of_long_texts_are_compared_in_parts(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 40_000)
+    rng, blocks, compare = random.Random(6), spark.sparkContext.accumulator(0), near_duplicates._compare
+
+    def counted(batches):
+        for links in compare(batches):
+            blocks.add(1)
+            yield links
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(2000)]
+    rows = [(i, " ".join(edited(rng, base, 4)), "s") for i in range(24)]
+    got = near_duplicates.near_duplicate_classes(spark, documents(rows)).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 24
+    # 24 texts of 15 KB fill nine tiles, which meet in up to 36 pairs.
+    assert blocks.value > 20
