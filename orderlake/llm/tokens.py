@@ -4,11 +4,14 @@ The tokenizer splits text into short pieces and encodes each by itself, so
 equal pieces have equal ids. Here the same split is made over whole batches of
 text, the library encodes each distinct piece once, and the ids of all pieces
 are then put together. This gives the library's ids several times faster.
+Tokens that the file adds to its vocabulary, such as <|endoftext|>, are cut out
+of the texts first and have one id each, as in the library.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -43,13 +46,19 @@ def forget_encoder() -> None:
 
 
 class BatchEncoder:
-    """Encodes lists of texts; special tokens in a text count as ordinary text."""
+    """Encodes lists of texts to the ids that the library gives without ``add_special_tokens``."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = {token.content: (number, token) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        for content, (_, token) in added.items():
+            if token.lstrip or token.rstrip or token.single_word:
+                raise ValueError(f"{path}: added token {content!r} depends on the text around it, which is not supported")
+        self.added = {content: number for content, (number, _) in added.items()}
+        # Where several begin at one place, the longest counts.
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self.powers = self._powers(BASE, 1)
         self.inverses = self._powers(pow(BASE, -1, 1 << 64), 1)
@@ -80,6 +89,18 @@ class BatchEncoder:
         return np.concatenate(parts), np.concatenate(counts)
 
     def _encode_chunk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not any(token in text for token in self.added for text in texts):
+            return self._encode_plain(texts)
+        # Each text becomes plain text, token, plain text and so on.
+        parts = [self.cut(text) for text in texts]
+        ids, counts = self._encode_plain([part for own in parts for part in own[::2]])
+        found = np.array([self.added[part] for own in parts for part in own[1::2]], np.uint32)
+        tokens = np.array([len(own) // 2 for own in parts])
+        plain = np.cumsum(tokens + 1)
+        follows = np.delete(np.cumsum(counts), plain - 1)
+        return np.insert(ids, follows, found), np.add.reduceat(counts, plain - tokens - 1) + tokens
+
+    def _encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         text = "".join(texts)
         if not text:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from orderlake.llm import simple8b, token_files, tokens
 
@@ -22,6 +23,14 @@ def test_batched_ids_equal_the_library(texts):
     assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "a", "don't", "\n", "é", "1"]), max_size=8).map("".join), max_size=6))
+def test_added_tokens_have_the_ids_of_an_unchanged_tokenizer(texts):
+    ids, counts = tokens.encoder(tokens.tokenizer_file()).encode(texts)
+    want = [e.ids for e in Tokenizer.from_file(tokens.tokenizer_file()).encode_batch_fast(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 60000), st.integers(0, 2**64 - 1), st.just(0)), max_size=300))
 def test_simple8b_round_trip(ids):
