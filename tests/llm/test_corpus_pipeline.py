@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from orderlake.llm import tokens
 
 
 def test_stages_take_effect_on_what_came_before(spark, documents, tmp_path):
@@ -29,3 +30,7 @@ def test_stages_take_effect_on_what_came_before(spark, documents, tmp_path):
     assert set(kept["source mix"]) <= set(kept["repeated passages"])
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept["source mix"])
+    encode = tokens.encoder(tokens.tokenizer_file()).tokenizer.encode
+    for r in packed:
+        ids = encode(kept["source mix"][r.doc_id], add_special_tokens=False).ids + [0]
+        assert r.ids == ids[r.start : r.start + r.length]
