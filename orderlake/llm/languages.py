@@ -15,14 +15,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import text_slices
 from orderlake.llm.columns import read_table
 
-# Documents to learn from, drawn by a hash of their ids.
-TRAINING_DOCS = 600
+# Documents to learn from, drawn by a hash of their ids. Languages have equal
+# shares, of LEAST_SHARE at least, so that rare ones are learnt too.
+TRAINING_DOCS, LEAST_SHARE = 600, 20
 UNDETERMINED = "und"
 TABLE = 1 << 16
 # Words whose messages are passed one by one; longer texts are joined from such spans.
@@ -198,11 +199,17 @@ def fit(texts: list[str], languages: list[str], seed: int = 9) -> LanguageModel:
 
 
 def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit to at most ``rows`` documents with a text and a language, drawn by a hash of doc_id."""
-    usable = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    # Ids first, so that no task sends the driver texts that are not drawn.
-    drawn = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    sample = usable.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text", "lang").limit(rows).collect()
+    """Fit to documents with a text and a language, drawn by a hash of doc_id within each language.
+
+    Of n languages each has at most ``rows`` / n documents, or LEAST_SHARE if that is more.
+    """
+    usable = docs.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "text", "lang")
+    share = max(LEAST_SHARE, rows // max(1, docs.where("lang is not null").select("lang").distinct().count()))
+    # Ids first, so that no task sends the driver texts that are not drawn. Ranks
+    # are cut before the shuffle too, so a common language is no large partition.
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    drawn = usable.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= share).select("doc_id", "lang").distinct()
+    sample = usable.join(F.broadcast(drawn), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).orderBy("doc_id", "lang").collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -53,3 +53,12 @@ def test_nothing_to_learn_or_ask(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = languages.train(empty)
     assert languages.identify(empty, model).count() == 0 and model.predict(["word"])[0] == ["und"]
+
+
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(7)
+    langs = ["aa"] * 2500 + ["bb"] * 2500 + ["cc"] * 4
+    rows = [(i, sentence(rng, lang, 40), lang) for i, lang in enumerate(langs)]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb", "cc"]
+    assert model.predict([sentence(rng, lang, 40) for lang in model.languages])[0] == model.languages
