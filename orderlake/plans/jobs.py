@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import analytics, cleaning, duplicates, marts, metrics, model, quality, selection
+from orderlake.operators import analytics, baskets, cleaning, customers, duplicates, forecast, marts, metrics, model, quality, selection
 from orderlake.operators.selection import Selection
+from orderlake.session import materialize
 from orderlake.sources.feed import read_feed, scan_feed
 from orderlake.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
 
@@ -344,3 +345,26 @@ def compare_periods_job(spark: SparkSession, location: str) -> DataFrame:
     """2023 against the 365 days before it: six metrics with percent change."""
     orders = read_table(spark, location, "fact_orders")
     return analytics.compare_periods(sales(spark, location), DEFAULT_PERIOD, selection.date_bounds(orders))
+
+
+# Customers, baskets and planning.
+
+def customer_history_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every period in which a customer's name, segment and location stayed the same."""
+    return customers.customer_history(current_feed_lines_job(spark, location))
+
+
+def customer_retention_job(spark: SparkSession, location: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months."""
+    return customers.customer_retention(read_table(spark, location, "fact_orders"))
+
+
+def products_bought_together_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every pair of products that share an order, with its lift."""
+    contents = materialize(spark, baskets.baskets(read_table(spark, location, "fact_order_items")), "baskets")
+    return baskets.products_bought_together(contents, read_table(spark, location, "fact_order_items"))
+
+
+def revenue_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's monthly revenue of the coming year, from trend and season."""
+    return forecast.revenue_forecast(materialize(spark, forecast.monthly_revenue(sales(spark, location)), "monthly_revenue"))
