@@ -64,13 +64,19 @@ def segments(texts: list[bytes], keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def repeated_segments(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Segments that occur as a whole elsewhere, and one of each content that has to be compared with others."""
+def repeated_segments(rows: np.ndarray, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Segments that occur as a whole elsewhere, and one of each content that has to be compared with others.
+
+    With ``keep_first`` only segments that occur earlier too, in order of key and start.
+    """
     rows = rows[np.lexsort((rows["start"], rows["key"], rows["content"], rows["least"]))]
     new_least = np.append(True, rows["least"][1:] != rows["least"][:-1])
     new = new_least | np.append(True, rows["content"][1:] != rows["content"][:-1])
     content, least = np.cumsum(new) - 1, np.cumsum(new_least) - 1
     whole = np.bincount(content)[content] > 1
+    if keep_first:
+        first = rows[np.flatnonzero(new)[content]]
+        whole = (rows["key"] != first["key"]) | (rows["start"] != first["start"])
     compared = new & (np.bincount(least[new], minlength=1)[least] > 1)
     return rows[whole], rows[compared]
 
@@ -84,19 +90,26 @@ def _cut(n_groups: int):
     return cut
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = unpacked(batches, SEGMENT)
-    if len(rows):
-        for part, compared in zip(repeated_segments(rows), (False, True)):
-            least = pa.array(part["least"].view(np.int64), mask=np.full(len(part), not compared))
-            yield pa.RecordBatch.from_arrays([pa.array(part["key"]), *[pa.array(part[c].astype(np.int64)) for c in ("start", "windows")], least], ["key", "start", "windows", "least"])
+def _match(keep_first: bool):
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = unpacked(batches, SEGMENT)
+        if len(rows):
+            for part, compared in zip(repeated_segments(rows, keep_first), (False, True)):
+                least = pa.array(part["least"].view(np.int64), mask=np.full(len(part), not compared))
+                yield pa.RecordBatch.from_arrays([pa.array(part["key"]), *[pa.array(part[c].astype(np.int64)) for c in ("start", "windows")], least], ["key", "start", "windows", "least"])
+
+    return match
+
 
+def _sort(keep_first: bool):
+    return lambda batches: _sorted_spans(batches, keep_first)
 
-def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among segments (least, key, start, bytes), which arrive sorted by least hash."""
+
+def _sorted_spans(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Repeats among segments (least, key, start, bytes), which arrive in this order."""
     def spans(rows: list[tuple]) -> pa.RecordBatch:
         out = [(np.zeros(0, np.int64),) * 3]
-        for (_, key, start, _), places in zip(rows, repeated_places([r[3] for r in rows], LENGTH)):
+        for (_, key, start, _), places in zip(rows, repeated_places([r[3] for r in rows], LENGTH, keep_first)):
             if len(places):
                 apart = np.flatnonzero(np.diff(places) > LENGTH)
                 begin, end = places[np.append(0, apart + 1)], places[np.append(apart, len(places) - 1)]
@@ -106,6 +119,9 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns]):
+            # Texts with one key bring the same segments; they were compared as wholes.
+            if waiting and row[:3] == waiting[-1][:3]:
+                continue
             if size > SORT_BYTES and row[0] != waiting[-1][0]:
                 yield spans(waiting)
                 waiting, size = [], 0
@@ -115,15 +131,19 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(waiting)
 
 
-def repeated_spans(spark: SparkSession, texts: DataFrame, group_bytes: int = 16 << 20) -> DataFrame:
-    """(key, spans) for each text (key, text) with repeats: byte ranges [begin, end) that may overlap."""
+def repeated_spans(spark: SparkSession, texts: DataFrame, group_bytes: int = 16 << 20, keep_first: bool = False) -> DataFrame:
+    """(key, spans) for each text (key, text) with repeats: byte ranges [begin, end) that may overlap.
+
+    With ``keep_first`` the first copy of each string, by key and place, is not among them.
+    Texts with one key count as one text.
+    """
     texts = texts.where(F.octet_length("text") >= LENGTH)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups = min(50_000, 4 + int(total) // group_bytes)
     found = materialize(
         spark,
         texts.select("key", "text").mapInArrow(_cut(n_groups), "group int, rows binary")
-        .repartitionById(n_groups, F.col("group")).select("rows").mapInArrow(_match, FOUND),
+        .repartitionById(n_groups, F.col("group")).select("rows").mapInArrow(_match(keep_first), FOUND),
         "repeated_segments",
     )
     compared = found.where("least is not null")
@@ -135,7 +155,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, group_bytes: int = 16
     )
     sorted_spans = (
         cut.repartitionById(n_sorts, F.pmod("least", F.lit(n_sorts)).cast("int")).sortWithinPartitions("least", "key", "start")
-        .mapInArrow(_sort, "key long, begin long, end long")
+        .mapInArrow(_sort(keep_first), "key long, begin long, end long")
     )
     whole = found.where("least is null").select("key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     return whole.union(sorted_spans).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
@@ -158,32 +178,51 @@ def _gaps(spans: Column, size: Column) -> Column:
     ))
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with two more columns: ``kept_bytes``, the text without its repeats, and ``n_spans``, the runs removed.
+def _whole_characters(span: Column, data: Column) -> Column:
+    """A span that takes along the UTF-8 characters that it would cut in two."""
+    inside = lambda at: F.substring(data, (at + 1).cast("int"), F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+    moved = lambda at, step: F.when(~inside(at), at).when(~inside(at + step), at + step).when(~inside(at + 2 * step), at + 2 * step).otherwise(at + 3 * step)
+    return F.struct(moved(span["begin"], -1).alias("begin"), moved(span["end"], 1).alias("end"))
 
-    A byte goes if a string of 200 bytes that covers it also starts anywhere
-    else, in the same text or another. So no copy of a passage stays. NULL
-    texts are empty; rows that are equal repeat each other. Columns of ``docs``
-    that have the new names are replaced.
-    """
-    own = docs.select(F.struct(*[F.col(c) for c in docs.columns if c not in ("kept_bytes", "n_spans")]).alias("_row"))
+
+def _cut_texts(spark: SparkSession, docs: DataFrame, whole_characters: bool, keep_first: bool) -> DataFrame:
+    """(_row, kept_bytes, n_spans): the rows of ``docs``, their texts without repeats, and how many runs went."""
+    own = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("_row"))
     text = F.coalesce("_row.text", F.lit(""))
     keyed = own.select("_row", F.xxhash64("_row.doc_id", "_row.text").alias("key"), text.alias("text"))
-    spans = repeated_spans(spark, keyed.select("key", "text")).withColumnRenamed("key", "_key")
+    spans = repeated_spans(spark, keyed.select("key", "text"), keep_first=keep_first).withColumnRenamed("key", "_key")
     data = F.col("text").cast("binary")
-    left = let(_gaps(F.col("spans"), F.octet_length("text")), lambda g: F.struct(
+    removed = F.transform("spans", lambda span: _whole_characters(span, data)) if whole_characters else F.col("spans")
+    left = let(_gaps(removed, F.octet_length("text")), lambda g: F.struct(
         F.aggregate(g["kept"], F.lit(b""), lambda all_, r: F.concat(all_, F.substring(data, (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")))).alias("bytes"),
         g["runs"].alias("runs"),
     ))
     cut = keyed.join(spans, F.col("key") == F.col("_key"), "left").select("_row", data.alias("data"), F.when(F.col("spans").isNotNull(), left).alias("left"))
-    return cut.select("_row.*", F.coalesce("left.bytes", "data").alias("kept_bytes"), F.coalesce("left.runs", F.lit(0)).cast("long").alias("n_spans"))
+    return cut.select("_row", F.coalesce("left.bytes", "data").alias("kept_bytes"), F.coalesce("left.runs", F.lit(0)).cast("long").alias("n_spans"))
+
 
+def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with two more columns: ``kept_bytes``, the text without its repeats, and ``n_spans``, the runs removed.
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; characters cut in two go too."""
-    cut = without_repeats(spark, docs)
-    clean = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))
-    return cut.withColumn("text", F.when(F.col("n_spans") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    A byte goes if a string of 200 bytes that covers it also starts anywhere
+    else, in the same text or another. So no copy of a passage stays. NULL
+    texts are empty; rows that are equal repeat each other. Columns of ``docs``
+    that have the new names are replaced.
+    """
+    cut = _cut_texts(spark, docs, whole_characters=False, keep_first=False)
+    return cut.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in ("kept_bytes", "n_spans")], "kept_bytes", "n_spans")
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, keep_first: bool = False) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and characters that would be cut in two with them.
+
+    All other columns stay as they are. With ``keep_first`` one copy of each
+    passage stays, so that nothing is lost from the corpus altogether; rows with
+    the same id and text then count as one text, which all of them keep.
+    """
+    cut = _cut_texts(spark, docs, whole_characters=True, keep_first=keep_first)
+    text = F.when(F.col("n_spans") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col("_row.text"))
+    return cut.select(*[(text if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:

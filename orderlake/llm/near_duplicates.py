@@ -292,6 +292,22 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, group_bytes: in
     )
 
 
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class, the one with the smallest doc_id.
+
+    Rows count one by one, whatever their ids: of rows with the same text one
+    stays, even if they have the same id or none. Texts without words all stay.
+    """
+    own = docs.select(F.monotonically_increasing_id().alias("_key"), F.struct(*[F.col(c) for c in docs.columns]).alias("_row"))
+    keyed = materialize(spark, own, "keyed_documents")
+    classes = near_duplicate_classes(spark, keyed.select(F.col("_key").alias("doc_id"), F.col("_row.text").alias("text")))
+    named = classes.select("component_id", F.col("doc_id").alias("_k")).join(keyed.select("_key", F.col("_row.doc_id").alias("_id")), F.col("_k") == F.col("_key"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_k"))
+    kept = named.groupBy("component_id").agg(first.alias("_first")).select("_first._k")
+    # Their number grows with the corpus, so the join is a shuffled one at every size.
+    return keyed.join(kept.hint("merge"), F.col("_key") == F.col("_k"), "left_semi").select("_row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate class of every document of a corpus."""
     return near_duplicate_classes(spark, read_table(spark, location, "documents"))

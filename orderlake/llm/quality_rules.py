@@ -135,14 +135,20 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Rule
     return fit_rules(table[list(statistics)].to_numpy(float), table["quality"].to_numpy(float), list(statistics))
 
 
+def quality_score(text: Column, model: RuleModel) -> Column:
+    """The model's score of a text, from 0 to 1; NULL counts as empty."""
+    names = list(text_statistics(text))
+    statistics = F.struct(*[c.alias(n) for n, c in text_statistics(text).items()])
+    return let(statistics, lambda s: model.score({n: s[n] for n in names}))
+
+
 def score_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
     """``docs`` with a column ``score`` from 0 to 1, which replaces one of that name.
 
     NULL and empty texts are scored like any other, with the statistics of an empty text.
     """
     own = F.struct(*[F.col(c) for c in docs.columns if c != "score"]).alias("_row")
-    statistics = F.struct(*[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
-    rated = docs.select(own, let(statistics, lambda s: model.score({n: s[n] for n in text_statistics(F.lit(""))})).alias("score"))
+    rated = docs.select(own, quality_score(F.col("text"), model).alias("score"))
     return rated.select("_row.*", "score")
 
 

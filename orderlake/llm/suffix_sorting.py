@@ -180,15 +180,21 @@ class SuffixSorter:
         return self._induce(minima, common)
 
 
-def repeated_places(parts: list[bytes], depth: int) -> list[np.ndarray]:
-    """For each part of UTF-8 text, where strings of ``depth`` bytes start that also start elsewhere in the parts."""
+def repeated_places(parts: list[bytes], depth: int, keep_first: bool = False) -> list[np.ndarray]:
+    """For each part of UTF-8 text, where strings of ``depth`` bytes start that also start elsewhere in the parts.
+
+    With ``keep_first`` only where they also start earlier.
+    """
     # Bytes 254 and 255 never occur in UTF-8, so adding 2 frees the symbols END and BREAK.
     joined = np.frombuffer(b"\xff".join(parts) + b"\xfe", np.uint8) + np.uint8(2)
     places, shared = SuffixSorter(joined, depth).sort()
     again = shared >= depth
+    firsts = np.minimum.reduceat(places, np.flatnonzero(~again))
     again[:-1] |= again[1:]
     found = np.zeros(len(joined), bool)
     found[places[again]] = True
+    if keep_first:
+        found[firsts] = False
     ends = np.cumsum([len(p) + 1 for p in parts])
     # Strings that run on into the next part do not count.
     return [np.flatnonzero(found[end - len(p) - 1 : max(end - len(p) - 1, end - depth)]) for p, end in zip(parts, ends.tolist())]

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderlake.llm import exact_repeats
 from orderlake.llm.suffix_sorting import SuffixSorter
@@ -54,6 +55,39 @@ def test_kept_bytes_equal_brute_force(spark, documents, monkeypatch):
     assert got == dict(enumerate(want)) | {None: (b"no id", 0)}
 
 
+def test_one_copy_of_each_passage_can_stay(spark, documents, monkeypatch):
+    monkeypatch.setattr(exact_repeats, "SORT_BYTES", 3000)
+    texts = [t for t in corpus() if t]
+    frame = documents([(i, t, "s") for i, t in enumerate(texts)] + [(0, texts[0], "again")])
+    # Texts count in the order of a hash; a string goes wherever it occurred before.
+    seen, want = set(), {}
+    for row in frame.where("source = 's'").orderBy(F.xxhash64("doc_id", "text")).collect():
+        data = row.text.encode()
+        gone = [False] * len(data)
+        for i in range(len(data) - 199):
+            if data[i : i + 200] in seen:
+                gone[i : i + 200] = [True] * 200
+            seen.add(data[i : i + 200])
+        spot, kept = 0, []
+        for letter in row.text:
+            size = len(letter.encode())
+            kept += [letter] * (not any(gone[spot : spot + size]))
+            spot += size
+        want[row.doc_id] = "".join(kept)
+    left = exact_repeats.remove_repeats(spark, frame, keep_first=True).collect()
+    assert len(left) == len(texts) + 1 and all(r.text == want[r.doc_id] for r in left)
+    assert sum(map(len, want.values())) < sum(map(len, texts)) - 3000 and any(shared in "".join(want.values()) for shared in texts[12:13])
+
+
+def test_replacement_characters_and_own_columns_stay(spark, documents):
+    passage = "é" * 150
+    # The letters after the passage share their first byte, so it goes, and they with it.
+    frame = documents([(1, "a�-" + passage + "ö� b", "s"), (2, "c�+" + passage + "ä d", "s")], ", kept_bytes long, n_spans long, score long")
+    out = exact_repeats.remove_repeats(spark, frame).collect()
+    assert {r.doc_id: r.text for r in out} == {1: "a�-� b", 2: "c�+ d"}
+    assert all((r.kept_bytes, r.n_spans, r.score) == (7, 7, 7) for r in out)
+
+
 def test_removal_keeps_columns_and_whole_characters(spark, documents):
     frame = documents([(i, t, "s") for i, t in enumerate(corpus())])
     out = exact_repeats.remove_repeats(spark, frame)
