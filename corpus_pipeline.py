@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, location) and gives the documents that the next
 one works on. All but the last keep the columns of ``docs``. ``location`` is the
 data folder, from which the first stage reads quality labels.
+
+Columns of ``docs`` pass through whatever they are called. A NULL text counts as
+empty and passes until packing, where it has the end token alone. Of rows that
+were delivered twice one goes on. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,21 +22,17 @@ from orderlake.session import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     labels = read_table(spark, location, "labels").where(~quality_rules.held_out(F.col("doc_id")))
-    scored = quality_rules.score_documents(docs, quality_rules.train(docs, labels))
-    return scored.where(F.col("score") >= quality_rules.THRESHOLD).select(*docs.columns)
+    return docs.where(quality_rules.quality_score(F.col("text"), quality_rules.train(docs, labels)) >= quality_rules.THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(spark, docs)
-    others = classes.where("doc_id != component_id").select("doc_id").distinct()
-    # Their number grows with the corpus, so the join is a shuffled one at every size.
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate class, and one row of a text that was delivered twice."""
+    return near_duplicates.keep_one_of_each_class(spark, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that occur elsewhere out of the texts."""
-    return exact_repeats.remove_repeats(spark, docs)
+    """Cut passages of 200 bytes or more that occur elsewhere out of the texts, but for one copy of each."""
+    return exact_repeats.remove_repeats(spark, docs, keep_first=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
