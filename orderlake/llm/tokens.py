@@ -34,6 +34,13 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def vocabulary_size(path: str) -> int:
+    """Number of ids of a tokenizer file, from 0 to its highest one."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values(), default=0) + 1
+
+
 @lru_cache(maxsize=1)
 def encoder(path: str) -> "BatchEncoder":
     """This process's encoder for a tokenizer file; it keeps the pieces it has met."""
