@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Pack the documents into windows of tokens, with the token ids themselves."""
-    return packing.pack_documents(docs, tokens.tokenizer_file(), with_ids=True)
+    return packing.pack_documents(spark, docs, tokens.tokenizer_file(), with_ids=True)
 
 
 STAGES = [
