@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import mixed, packed_by_group, ranges, slice_hashes, text_slices, unpacked
 from orderlake.llm.columns import let, read_table
 from orderlake.llm.suffix_sorting import repeated_places
+from orderlake.llm.tokens import forget_encoder
 from orderlake.session import materialize
 
 LENGTH = 200
@@ -83,6 +84,7 @@ def repeated_segments(rows: np.ndarray, keep_first: bool = False) -> tuple[np.nd
 
 def _cut(n_groups: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         for batch in text_slices(batches, 1, 4 << 20):
             parts = [segments(own.column(1).cast(pa.binary()).to_pylist(), own.column(0).to_numpy()) for own in text_slices(iter([batch]), 1, 1 << 19)]
             yield packed_by_group(np.concatenate(parts), "least", n_groups)

@@ -117,6 +117,7 @@ def _document_frequencies(rests: DataFrame, kind: np.dtype, vocabulary: int) ->
     """How many rests hold each token; one number for each token of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens.forget_encoder()
         holders = np.zeros(vocabulary, np.int64)
         for batch in text_slices(batches, 0):
             ids, sizes = _joined(batch.column(0), kind)
