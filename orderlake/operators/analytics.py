@@ -16,9 +16,6 @@ from orderlake.functions.numbers import pct_change, ratio
 from orderlake.operators.selection import SALES_LINES_SQL, SELECTED_LINES_SQL, Selection, apply_selection
 from orderlake.schemas import TOTAL
 
-# Relative standard deviation of the HyperLogLog++ sketches behind the
-# approximate counts: 1 % keeps estimates inside 5 % with a wide margin.
-APPROX_RSD = 0.01
 
 
 def _mean(col: str) -> Column:
@@ -61,31 +58,24 @@ def kpis(sales: DataFrame) -> DataFrame:
     return _kpi_finish(sales.agg(*_kpi_columns(F.count_distinct("order_id"), F.count_distinct("customer_id"))))
 
 
-def approx_kpis(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """As ``kpis`` with HyperLogLog++ estimates of distinct orders and customers.
+def _estimated_distinct(column: str, lg_buckets: int) -> Column:
+    """Estimated number of different values.
 
-    The sketches merge map-side, so no distinct keys are shuffled; aov uses
-    the estimated order count.
+    The sketches merge map-side. They list few values exactly before they start
+    to estimate, so small numbers are right; 2 ** 12 buckets err by about 1.6 %.
     """
-    return _kpi_finish(
-        sales.agg(
-            *_kpi_columns(
-                F.approx_count_distinct("order_id", rsd), F.approx_count_distinct("customer_id", rsd)
-            )
-        )
-    )
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_buckets)), F.lit(0))
 
 
-def approx_daily_distinct(orders: DataFrame, lg_buckets: int = 12) -> DataFrame:
-    """Per order_date, estimated distinct orders and customers (repeats do not count).
+def approx_kpis(sales: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """As ``kpis`` with estimates of distinct orders and customers; aov uses the estimated orders."""
+    return _kpi_finish(sales.agg(*_kpi_columns(_estimated_distinct("order_id", lg_buckets), _estimated_distinct("customer_id", lg_buckets))))
 
-    The sketches list few values exactly before they start to estimate, so
-    small days are right; 2 ** 12 buckets err by about 1.6 %.
-    """
-    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_buckets))
+
+def approx_daily_distinct(orders: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Per order_date, estimated distinct orders and customers (repeats do not count)."""
     return orders.groupBy("order_date").agg(
-        F.coalesce(distinct("order_id"), F.lit(0)).alias("orders"),
-        F.coalesce(distinct("customer_id"), F.lit(0)).alias("customers"),
+        _estimated_distinct("order_id", lg_buckets).alias("orders"), _estimated_distinct("customer_id", lg_buckets).alias("customers")
     )
 
 
@@ -217,19 +207,25 @@ def top_n_products(sales: DataFrame, n: int = 10) -> DataFrame:
 def top_customers(sales: DataFrame, n: int = 10) -> DataFrame:
     """The n best customer rows by revenue, with the share of all selected revenue they hold.
 
-    The selection's total joins the n ranked rows as one extra stacked row and
-    is spread with a window over those n + 1 rows.
+    Grouping sets give the selection's total in the same pass as its customers;
+    customers without a name or place count in the total alone.
     """
-    order = [F.col("revenue").desc()] + [F.col(c).asc() for c in ("customer_id", "customer_name", "city", "state")]
-    ranked = _rank(customer_performance(sales), order, n)
-    total = sales.agg(F.sum("sales_amount").alias("_total"))
-    stacked = ranked.unionByName(total, allowMissingColumns=True)
+    keys = ["customer_id", "customer_name", "city", "state"]
+    grouped = sales.groupingSets([keys, []], *keys).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("sales_amount").cast(TOTAL).alias("revenue"),
+        F.sum("profit").cast(TOTAL).alias("profit"),
+        (F.grouping_id() > 0).alias("_total"),
+    )
+    unnamed = ~F.col("_total") & F.greatest(*[F.col(c).isNull() for c in keys])
+    order = [F.col("_total").desc(), unnamed.asc(), F.col("revenue").desc(), *[F.col(c).asc() for c in keys]]
+    # The total and n customers are left, or fewer and some unnamed ones.
+    ranked = _rank(grouped, order, n + 1).where(~unnamed)
     everything = Window.partitionBy(F.lit(0))
-    share = ratio(F.sum("revenue").over(everything), F.max("_total").over(everything)) * 100.0
-    return (
-        stacked.withColumn("customer_concentration", share)
-        .where(F.col("rank").isNotNull())
-        .select("rank", "customer_id", "customer_name", "city", "state", "orders", "revenue", "profit", "customer_concentration")
+    held = F.sum(F.when(~F.col("_total"), F.col("revenue"))).over(everything)
+    share = ratio(held, F.max(F.when(F.col("_total"), F.col("revenue"))).over(everything)) * 100.0
+    return ranked.withColumn("customer_concentration", share).where(~F.col("_total")).select(
+        (F.col("rank") - 1).alias("rank"), *keys, "orders", "revenue", "profit", "customer_concentration"
     )
 
 

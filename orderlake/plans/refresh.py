@@ -30,6 +30,8 @@ EXPORT_NAMES = {
     "fact_order_items": "order_items_clean",
 }
 
+EXPORT_ORDER = {"dim_customers": ["customer_name", "customer_id"], "dim_products": ["category", "product_name", "product_id"]}
+
 # Keys that must be unique before a load: the order and order-line facts.
 LOAD_KEYS = {"fact_orders": "order_id", "fact_order_items": "item_id"}
 
@@ -162,12 +164,12 @@ def refresh_warehouse(spark: SparkSession, model: Model, store: VersionedStore)
 def export_clean_csv(store: VersionedStore, tables: dict[str, DataFrame]) -> str:
     """Write the four modelled tables as CSV folders into a new committed export version.
 
-    The dimensions are in order of their keys.
+    Customers are in order of name and id, products of category and name.
     """
     version = store.new_version()
     for name, df in tables.items():
-        if name.startswith("dim_"):
-            df = df.orderBy(BASE_TABLES[name][1])
+        if name in EXPORT_ORDER:
+            df = df.orderBy(*EXPORT_ORDER[name])
         files.write_csv(df, store.path(version, EXPORT_NAMES.get(name, name)))
     store.commit(version)
     return version

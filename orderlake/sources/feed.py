@@ -61,12 +61,26 @@ def scan_feed(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS, keep_row_id_t
 MALFORMED = "_malformed_row"
 
 
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, which may be compressed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line or ""
+
+
 def read_tsv_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows of tab-separated files with a header line each, every column read as text.
 
-    Quoted fields may hold tabs, line breaks and doubled quotes; no value is
-    trimmed. A row with too many or too few fields has its original text in
-    ``_malformed_row``, which is NULL for all others.
+    Fields belong to the names in their own file's header, so files may order
+    their columns differently; names are normalised. A file that lacks a feed column
+    fails the job, a further column that it lacks is NULL. Quoted fields may hold tabs, line breaks and doubled
+    quotes; no value is trimmed. A row with too many or too few fields has its
+    original text in ``_malformed_row``, which is NULL for all others.
     """
     reader = (
         spark.read.option("sep", "\t")
@@ -80,9 +94,24 @@ def read_tsv_rows(spark: SparkSession, path: str) -> DataFrame:
         # A row's fields are only counted if all of them are read.
         .option("columnPruning", False)
         .option("columnNameOfCorruptRecord", MALFORMED)
+        # A file whose header is not the expected one fails the job.
+        .option("enforceSchema", False)
     )
-    names = reader.csv(path).columns
-    return reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, MALFORMED]])).csv(path)
+    by_header: dict[str, list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        by_header.setdefault(_first_line(spark, file), []).append(file)
+    # Empty files have no header, and no rows either.
+    by_header.pop("", None)
+    if not by_header:
+        raise MissingColumnsError(FEED_COLUMNS)
+    # Readers keep the schema that they are given, so all names are read first.
+    names = {header: reader.csv(files[0]).columns for header, files in by_header.items()}
+    rows = None
+    for header, files in by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names[header], MALFORMED]])
+        part = require_columns(normalize_headers(reader.schema(schema).csv(files)))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows
 
 
 def read_feed_tsv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ Names, products and feed lines here are made up for the test.
 """
 
 import glob
+import gzip
 import json
 import os
 
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from orderlake.operators import cleaning
 from orderlake.operators.model import build_model
 from orderlake.plans import refresh
-from orderlake.schemas import BASE_TABLES
+from orderlake.schemas import BASE_TABLES, FEED_COLUMNS
 from orderlake.sources import files
-from orderlake.sources.feed import scan_feed
+from orderlake.sources.feed import MissingColumnsError, scan_feed
 from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
 from orderlake.sources.warehouse import VersionedStore
 from orderlake.streaming import daily, ingest
@@ -41,6 +42,36 @@ def test_csv_export_round_trip(spark, scratch):
         assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_export_order(spark, scratch):
+    people = [("C1", "Zoe"), ("C2", "Abe"), ("C0", "Zoe")]
+    things = [("P1", "Paper", "B"), ("P2", "Art", "Z"), ("P3", "Paper", "A")]
+    rows = [line(i + 1, f"O{i}", "1/2/2017", c, "Isleby", p, category, "1", "1", "0", "0", product_name=product, customer_name=name)
+            for i, ((c, name), (p, category, product)) in enumerate(zip(people, things))]
+    store = VersionedStore(spark, f"{scratch}/export")
+    version = refresh.export_clean_csv(store, _model(spark, rows).tables())
+    first = lambda table: [r[0] for r in spark.read.option("header", True).csv(store.path(version, table)).collect()]
+    assert first("customers_clean") == ["C2", "C0", "C1"] and first("products_clean") == ["P2", "P3", "P1"]
+
+
+def test_text_files_may_order_their_columns_differently(spark, scratch):
+    columns = FEED_COLUMNS
+    row = {c: f"{c} value" for c in columns} | {"row_id": "1", "order_date": "1/2/2017", "ship_date": "1/3/2017", "sales": "5", "quantity": "1", "discount": "0", "profit": "1"}
+    os.makedirs(f"{scratch}/feed")
+    other = [*columns[::-1], "note"]
+    with open(f"{scratch}/feed/a.tsv", "w") as out:
+        out.write("\t".join(columns) + "\n" + "\t".join(row[c] for c in columns) + "\nshort\trow\n")
+    with gzip.open(f"{scratch}/feed/b.tsv.gz", "wt") as out:
+        out.write("\t".join(c.replace("_", " ").title() for c in other) + "\n" + "\t".join((row | {"row_id": "2", "note": "n"})[c] for c in other) + "\n")
+    open(f"{scratch}/feed/empty.tsv", "w").close()
+    a, b = refresh.text_feed_load(spark, f"{scratch}/feed", f"{scratch}/bad").orderBy("row_id").collect()
+    assert (a.row_id, b.row_id) == (1, 2) and a[1:] == b[1:] and a.city == "city value"
+    assert [r.row for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["short\trow"]
+    with open(f"{scratch}/feed/c.tsv", "w") as out:
+        out.write("\t".join(c for c in columns if c != "city") + "\n")
+    with pytest.raises(MissingColumnsError, match="city"):
+        refresh.text_feed_load(spark, f"{scratch}/feed")
+
+
 def test_json_keeps_nulls_and_unicode(spark, scratch):
     df = spark.createDataFrame([("Łódź", None)], "city string, state string")
     files.write_json(df, f"{scratch}/doc")
