@@ -4,8 +4,11 @@ Strings that repeat are found by sorting suffixes, but only where repeats can
 be. The least hash of the short grams in a 200-byte window depends on the
 window alone, so equal windows have equal least hashes. Text is cut where the
 least gram changes; segments whose least hash occurs once hold no repeats.
-Equal segments are repeats as a whole. The different segments of one least hash
-go to one sort, which finds what they have in common to the byte.
+Equal segments are repeats as a whole; copies combine before they are shuffled.
+The different segments of one least hash go to one sort, which finds what they
+have in common to the byte. Where a passage such as a footer gathers very many
+of them, each 200-byte string is shuffled by its own hash instead, so no sort
+grows with the number of documents that share a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +30,12 @@ LENGTH = 200
 GRAM = 32
 PLACES = 1 << 24
 SORT_BYTES = 2 << 20
+# Segments of one least hash that are still sorted together.
+SORT_SEGMENTS = 8192
+# Texts are cut into segments in slices of so many bytes, a longer text piece by piece.
+SLICE_BYTES, PIECE_BYTES = 1 << 19, 1 << 20
+# Marks on the number of windows: a repeat for sure; one that stands for several in its batch.
+SETTLED, AGAIN = np.uint32(1 << 31), np.uint32(1 << 30)
 SEGMENT = np.dtype([("least", "<u8"), ("content", "<u8"), ("key", "<i8"), ("start", "<u4"), ("windows", "<u4")])
 FOUND = "key long, start long, windows long, least long"
 
@@ -65,29 +74,91 @@ def segments(texts: list[bytes], keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_segments(texts: list[bytes], keys: np.ndarray, piece: int) -> np.ndarray:
+    """As ``segments``; a text that comes alone is cut piece by piece, and a segment between two pieces in two."""
+    if len(texts) > 1 or len(texts[0]) < piece + LENGTH:
+        return segments(texts, keys)
+    out = []
+    for start in range(0, len(texts[0]) - LENGTH + 1, piece):
+        out.append(segments([texts[0][start : start + piece + LENGTH - 1]], keys))
+        out[-1]["start"] += np.uint32(start)
+    return np.concatenate(out)
+
+
+def _by_content(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments in order of least hash, content, key and start, and where a new content begins."""
+    rows = rows[np.lexsort((rows["start"], rows["key"], rows["content"], rows["least"]))]
+    return rows, np.append(True, (rows["content"][1:] != rows["content"][:-1]) | (rows["least"][1:] != rows["least"][:-1]))[: len(rows)]
+
+
+def _elsewhere(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return (rows["key"] != first["key"]) | (rows["start"] != first["start"])
+
+
+def combined(rows: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Segments of a batch, where one of each content stands for its copies.
+
+    The copies are marked as settled and get a least hash of their own, which
+    spreads them over all groups.
+    """
+    rows, new = _by_content(rows)
+    if new.all():
+        return rows
+    number = np.cumsum(new) - 1
+    copies = ~new
+    if keep_first:
+        other = _elsewhere(rows, rows[new][number])
+        rows, copies = rows[new | other], copies[new | other]
+    else:
+        rows["windows"][new & (np.bincount(number) > 1)[number]] |= AGAIN
+    rows["windows"][copies] = rows["windows"][copies] & ~AGAIN | SETTLED
+    rows["least"][copies] = mixed(rows["key"][copies].view(np.uint64) + rows["start"][copies])
+    return rows
+
+
 def repeated_segments(rows: np.ndarray, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Segments that occur as a whole elsewhere, and one of each content that has to be compared with others.
 
     With ``keep_first`` only segments that occur earlier too, in order of key and start.
     """
-    rows = rows[np.lexsort((rows["start"], rows["key"], rows["content"], rows["least"]))]
-    new_least = np.append(True, rows["least"][1:] != rows["least"][:-1])
-    new = new_least | np.append(True, rows["content"][1:] != rows["content"][:-1])
+    settled = rows["windows"] & SETTLED > 0
+    known, (rows, new) = rows[settled], _by_content(rows[~settled])
+    new_least = np.append(True, rows["least"][1:] != rows["least"][:-1])[: len(rows)]
     content, least = np.cumsum(new) - 1, np.cumsum(new_least) - 1
-    whole = np.bincount(content)[content] > 1
     if keep_first:
-        first = rows[np.flatnonzero(new)[content]]
-        whole = (rows["key"] != first["key"]) | (rows["start"] != first["start"])
+        whole = _elsewhere(rows, rows[new][content])
+    else:
+        whole = (np.bincount(content)[content] > 1) | (rows["windows"] & AGAIN > 0)
     compared = new & (np.bincount(least[new], minlength=1)[least] > 1)
-    return rows[whole], rows[compared]
+    found = np.concatenate([known, rows[whole]]), rows[compared]
+    for part in found:
+        part["windows"] &= ~(SETTLED | AGAIN)
+    return found
 
 
-def _cut(n_groups: int):
+def _cut(n_groups: int, keep_first: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoder()
         for batch in text_slices(batches, 1, 4 << 20):
-            parts = [segments(own.column(1).cast(pa.binary()).to_pylist(), own.column(0).to_numpy()) for own in text_slices(iter([batch]), 1, 1 << 19)]
-            yield packed_by_group(np.concatenate(parts), "least", n_groups)
+            parts = [text_segments(own.column(1).cast(pa.binary()).to_pylist(), own.column(0).to_numpy(), PIECE_BYTES) for own in text_slices(iter([batch]), 1, SLICE_BYTES)]
+            yield packed_by_group(combined(np.concatenate(parts), keep_first), "least", n_groups)
+
+    return cut
+
+
+def _cut_strings(n_groups: int, keep_first: bool):
+    """Every string of 200 bytes in segments (key, start, part) as a segment of its own."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2, SLICE_BYTES):
+            parts = batch.column(2).to_pylist()
+            sizes = np.array([len(part) for part in parts], np.int64)
+            starts = ranges(np.cumsum(sizes) - sizes, sizes - LENGTH + 1)
+            owner = np.repeat(np.arange(len(parts)), sizes - LENGTH + 1)
+            rows = np.zeros(len(starts), SEGMENT)
+            rows["least"] = rows["content"] = mixed(slice_hashes(np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64), starts, starts + LENGTH))
+            rows["key"], rows["windows"] = batch.column(0).to_numpy()[owner], 1
+            rows["start"] = batch.column(1).to_numpy()[owner] + starts - (np.cumsum(sizes) - sizes)[owner]
+            yield packed_by_group(combined(rows, keep_first), "least", n_groups)
 
     return cut
 
@@ -144,23 +215,37 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, group_bytes: int = 16
     n_groups = min(50_000, 4 + int(total) // group_bytes)
     found = materialize(
         spark,
-        texts.select("key", "text").mapInArrow(_cut(n_groups), "group int, rows binary")
+        texts.select("key", "text").mapInArrow(_cut(n_groups, keep_first), "group int, rows binary")
         .repartitionById(n_groups, F.col("group")).select("rows").mapInArrow(_match(keep_first), FOUND),
         "repeated_segments",
     )
     compared = found.where("least is not null")
-    n_sorts = min(50_000, 4 + int(compared.agg(F.sum(F.col("windows") + LENGTH)).first()[0] or 0) // (4 * SORT_BYTES))
-    by_text = compared.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("least", "start", "windows")).alias("segments"))
+    # Hashes with very many segments are few, whatever the size of the corpus.
+    crowded = compared.groupBy(F.col("least").alias("_least")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SORT_SEGMENTS)
+    compared = compared.join(crowded.select("_least"), F.col("least") == F.col("_least"), "left").withColumn("crowded", F.col("_least").isNotNull())
+    weighed = compared.groupBy("crowded").agg(F.sum("windows").alias("windows"), F.sum(F.col("windows") + LENGTH).alias("bytes")).collect()
+    sizes = {row.crowded: row for row in weighed}
+    by_text = compared.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("least", "start", "windows", "crowded")).alias("segments"))
     cut = texts.join(by_text, F.col("key") == F.col("_key")).select("key", F.col("text").cast("binary").alias("text"), F.explode("segments").alias("s")).select(
         F.col("s.least").alias("least"), "key", F.col("s.start").alias("start"),
-        F.substring(F.col("text"), (F.col("s.start") + 1).cast("int"), (F.col("s.windows") + LENGTH - 1).cast("int")).alias("part"),
+        F.substring(F.col("text"), (F.col("s.start") + 1).cast("int"), (F.col("s.windows") + LENGTH - 1).cast("int")).alias("part"), F.col("s.crowded").alias("crowded"),
     )
-    sorted_spans = (
-        cut.repartitionById(n_sorts, F.pmod("least", F.lit(n_sorts)).cast("int")).sortWithinPartitions("least", "key", "start")
-        .mapInArrow(_sort(keep_first), "key long, begin long, end long")
-    )
-    whole = found.where("least is null").select("key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
-    return whole.union(sorted_spans).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+    whole = found.where("least is null").select("key", "start", "windows")
+    spans = lambda segments: segments.select("key", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
+    all_spans = spans(whole)
+    if False in sizes:
+        n_sorts = min(50_000, 4 + sizes[False].bytes // (4 * SORT_BYTES))
+        all_spans = all_spans.union(
+            cut.where("not crowded").select("least", "key", "start", "part")
+            .repartitionById(n_sorts, F.pmod("least", F.lit(n_sorts)).cast("int")).sortWithinPartitions("least", "key", "start")
+            .mapInArrow(_sort(keep_first), "key long, begin long, end long")
+        )
+    if True in sizes:
+        n_strings = min(50_000, 4 + sizes[True].windows * SEGMENT.itemsize // group_bytes)
+        strings = cut.where("crowded").select("key", "start", "part").mapInArrow(_cut_strings(n_strings, keep_first), "group int, rows binary")
+        matched = strings.repartitionById(n_strings, F.col("group")).select("rows").mapInArrow(_match(keep_first), FOUND)
+        all_spans = all_spans.union(spans(matched))
+    return all_spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
 
 def _gaps(spans: Column, size: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import exact_repeats
@@ -46,8 +47,18 @@ def corpus():
     return texts
 
 
-def test_kept_bytes_equal_brute_force(spark, documents, monkeypatch):
+@pytest.fixture(params=["sorted", "crowded", "in pieces"])
+def small_limits(request, monkeypatch):
+    """Limits that the small corpus exceeds, so that all ways of comparing segments are taken."""
     monkeypatch.setattr(exact_repeats, "SORT_BYTES", 3000)
+    if request.param == "crowded":
+        monkeypatch.setattr(exact_repeats, "SORT_SEGMENTS", 3)
+    if request.param == "in pieces":
+        monkeypatch.setattr(exact_repeats, "PIECE_BYTES", 150)
+        monkeypatch.setattr(exact_repeats, "SLICE_BYTES", 1)
+
+
+def test_kept_bytes_equal_brute_force(spark, documents, small_limits):
     texts = corpus()
     frame = documents([(i, t, "s") for i, t in enumerate(texts)] + [(None, "no id", None)], ", n_spans long, key long")
     got = {r.doc_id: (bytes(r.kept_bytes), r.n_spans) for r in exact_repeats.without_repeats(spark, frame).collect()}
@@ -55,8 +66,7 @@ def test_kept_bytes_equal_brute_force(spark, documents, monkeypatch):
     assert got == dict(enumerate(want)) | {None: (b"no id", 0)}
 
 
-def test_one_copy_of_each_passage_can_stay(spark, documents, monkeypatch):
-    monkeypatch.setattr(exact_repeats, "SORT_BYTES", 3000)
+def test_one_copy_of_each_passage_can_stay(spark, documents, small_limits):
     texts = [t for t in corpus() if t]
     frame = documents([(i, t, "s") for i, t in enumerate(texts)] + [(0, texts[0], "again")])
     # Texts count in the order of a hash; a string goes wherever it occurred before.
