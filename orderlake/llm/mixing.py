@@ -18,6 +18,8 @@ WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 # Keys are first summed in bins, so only a bin's rows are ever sorted together.
 ROWS_PER_BIN = 200
+# Weights that stand for all of a source's when its keys are dealt to bins of like size.
+TYPICAL_WEIGHTS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -45,12 +47,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
 
 
 def sampling_key(key: Column, weight: Column, seed: int) -> Column:
-    """The document's draw in (0, 1]; a larger weight makes a value near 0 likelier.
-
-    It is 1 - exp(-e) for the exponential key e / weight, and so keeps its order.
-    """
+    """The document's draw, an exponential one divided by its weight; a larger weight makes a small value likelier."""
     uniform = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return 1 - F.pow(uniform, 1 / weight)
+    return -F.log(uniform) / weight
+
+
+def share_before(key: Column, weights: Column) -> Column:
+    """Which share of the keys to expect below ``key``, for documents with the given typical weights."""
+    above = F.aggregate(weights, F.lit(0.0), lambda total, w: total + F.exp(-w * key))
+    return 1 - above / F.size(weights)
 
 
 def take_by_target(spark: SparkSession, sized: DataFrame, seed: int = 11, rows_per_bin: int = ROWS_PER_BIN) -> DataFrame:
@@ -61,11 +66,12 @@ def take_by_target(spark: SparkSession, sized: DataFrame, seed: int = 11, rows_p
     result follows from ids and ``seed``, so reruns agree; rows with one id and
     equal keys are told apart by size only.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
+    typical = F.percentile_approx("weight", [(i + 0.5) / TYPICAL_WEIGHTS for i in range(TYPICAL_WEIGHTS)])
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"), typical.alias("_weights"))
     plan = materialize(
         spark,
         source_targets(sources.select("source", "source_size")).join(
-            sources.select(F.col("source").alias("_s"), (F.col("_rows") / rows_per_bin + 1).cast("long").alias("_bins")),
+            sources.select(F.col("source").alias("_s"), (F.col("_rows") / rows_per_bin + 1).cast("long").alias("_bins"), "_weights"),
             F.col("source").eqNullSafe(F.col("_s")),
         ).drop("_s"),
         "source_targets",
@@ -75,7 +81,7 @@ def take_by_target(spark: SparkSession, sized: DataFrame, seed: int = 11, rows_p
     }).withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size")).withColumnRenamed("source", "_source")
     keyed = sized.withColumn("_key", sampling_key(F.col("doc_id"), F.col("weight"), seed)).join(
         plan, F.col("source").eqNullSafe(F.col("_source"))
-    ).withColumn("_bin", F.floor(F.col("_key") * F.col("_bins")))
+    ).withColumn("_bin", F.floor(share_before(F.col("_key"), F.col("_weights")) * F.col("_bins")))
     binned = keyed.groupBy("_source", "_bin").agg(F.sum("size").alias("_bin_size"))
     # Bins of a source are added up in two steps, so no task gets all of them.
     group = F.floor(F.col("_bin") / 1000)

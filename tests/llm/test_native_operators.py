@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from orderlake.llm import host_rules, mixing, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +100,16 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark, documents):
     assert abs(mixed.count() - sum(r.copies for r in out)) < 20 and mixed.columns == documents([]).columns
 
 
+def test_bins_hold_like_numbers_of_rows_whatever_the_weights(spark):
+    rng = random.Random(3)
+    for weights in ([0.1], [1.0], [0.1, 0.1, 1.0], [rng.random() + 0.01 for _ in range(16)]):
+        rows = spark.range(40_000).withColumn("w", F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % len(weights) + 1).cast("int")))
+        key = mixing.sampling_key(F.col("id"), F.col("w"), 1)
+        bins = rows.select(F.floor(mixing.share_before(key, F.array(*map(F.lit, sorted(weights)))) * 200).alias("bin"), key.alias("key"))
+        most, distinct = bins.groupBy("bin").count().agg(F.max("count")).first()[0], bins.select("key").distinct().count()
+        assert most < 300 and distinct > 39_990
+
+
 def test_heavier_documents_are_drawn_first(spark, documents):
     sized = spark.createDataFrame([(i, "s", 1, 1.0 if i % 2 else 0.1) for i in range(2000)], "doc_id long, source string, size long, weight double")
     keyed = sized.withColumn("k", mixing.sampling_key(sized.doc_id, sized.weight, 3)).orderBy("k").limit(500).collect()
