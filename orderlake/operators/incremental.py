@@ -3,7 +3,7 @@ rebuilding the orders they touch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import CLEAN_LINES_CTE
@@ -61,6 +61,40 @@ def refresh_orders(orders: DataFrame, upserted_items: DataFrame, newest_lines: D
     return untouched.select(*orders.columns).unionByName(rebuilt)
 
 
+def upsert_dimension(dimension: DataFrame, modelled: DataFrame) -> DataFrame:
+    """A dimension in which every id of ``modelled`` has the one row it has there; rows of other ids stay."""
+    key = dimension.columns[0]
+    return dimension.join(modelled.select(key), key, "left_anti").select(*dimension.columns).unionByName(modelled.select(*dimension.columns))
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of a whole row that tells NULL from every value."""
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
+
+
+def differing_parts(before: DataFrame, after: DataFrame, part: Column) -> DataFrame:
+    """(part) whose rows are not the same in both tables, repeats included."""
+    both = before.select(part.alias("part"), _row_hash(before).alias("h"), F.lit(1).alias("n")).union(after.select(part, -_row_hash(after), F.lit(-1)))
+    return both.groupBy("part").agg(F.sum("h").alias("h"), F.sum("n").alias("n")).where("h != 0 or n != 0").select("part")
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the table's sizes, and how many different keys (its first column) are new, gone or have other rows."""
+    key = before.columns[0]
+    rows = lambda df, old: df.select(F.col(key).alias("key"), _row_hash(df).alias("h"), F.lit(old).alias("old"))
+    sums = rows(before, True).union(rows(after.select(*before.columns), False)).groupBy("key").agg(
+        F.count_if("old").alias("o"), F.count_if(~F.col("old")).alias("n"), F.sum(F.when(F.col("old"), F.col("h")).otherwise(-F.col("h"))).alias("h")
+    )
+    zero = F.lit(0).cast("bigint")
+    return sums.agg(
+        F.coalesce(F.sum("o"), zero).alias("rows_before"),
+        F.coalesce(F.sum("n"), zero).alias("rows_after"),
+        F.count_if(F.expr("o = 0")).alias("added"),
+        F.count_if(F.expr("n = 0")).alias("removed"),
+        F.count_if(F.expr("o > 0 and n > 0 and (o != n or h != 0)")).alias("changed"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
 # Expected-result SQL (DuckDB) over order_feed and fact_order_items.
 
 NEWEST_LINES_CTE = f"""{CLEAN_LINES_CTE},

@@ -19,7 +19,7 @@ from orderlake.schemas import BASE_TABLES, FEED_COLUMNS
 from orderlake.sources import files
 from orderlake.sources.feed import MissingColumnsError, scan_feed
 from orderlake.sources.jdbc import count_rows_jdbc, replace_tables_jdbc
-from orderlake.sources.warehouse import VersionedStore
+from orderlake.sources.warehouse import OutdatedVersionError, VersionedStore
 from orderlake.streaming import daily, ingest
 from tests.feed_rows import feed, small_feed, line
 from tests.sql_support import assert_same, duck
@@ -215,3 +215,52 @@ def test_order_refresh_keeps_untouched_orders(spark, odd, scratch):
     untouched_after = refreshed.join(untouched_before.select("order_id").distinct(), "order_id", "left_semi")
     assert untouched_before.count() > 0
     assert sorted(untouched_after.collect()) == sorted(untouched_before.collect())
+
+
+def _files(root):
+    return {p: os.path.getmtime(p) for p in glob.glob(f"{root}/**/part-*.parquet", recursive=True)}
+
+
+def test_updates_write_only_parts_that_change(spark, odd, scratch, monkeypatch):
+    from orderlake.plans import incremental
+
+    monkeypatch.setattr(incremental, "ITEMS_PER_PART", 100)
+    root = f"{scratch}/warehouse"
+    first = {r.table_name: r for r in incremental.incremental_warehouse_run(spark, odd, root).collect()}
+    assert set(first) == set(BASE_TABLES) and first["fact_order_items"].changed > 0
+    store = VersionedStore(spark, root)
+    expected = incremental.incremental_feed_load(spark, odd)
+    assert sorted(store.read("fact_order_items").collect()) == sorted(expected.select(*store.read("fact_order_items").columns).collect())
+    assert store.read("fact_orders").exceptAll(incremental.incremental_order_refresh(spark, odd)).count() == 0
+
+    # The same feed again changes nothing and writes no part.
+    before = _files(f"{root}/versions/*/fact_*")
+    again = incremental.incremental_warehouse_run(spark, odd, root).collect()
+    assert all((r.added, r.removed, r.changed) == (0, 0, 0) and r.rows_before == r.rows_after for r in again)
+    assert _files(f"{root}/versions/*/fact_*") == before
+
+    # A correction of one line touches its part and its order's month.
+    os.makedirs(f"{scratch}/next")
+    raw = spark.read.parquet(f"{odd}/order_feed.parquet")
+    newest = cleaning.clean_lines(scan_feed(raw)).orderBy("row_id").first()
+    raw.where(F.col("row_id") == str(newest.row_id)).limit(1).withColumns({
+        "received_at": F.lit("2030-01-01").cast("timestamp"), "sales": F.lit("77.5"), "quantity": F.lit("2"), "discount": F.lit("0"), "profit": F.lit("1"),
+    }).write.parquet(f"{scratch}/next/order_feed.parquet")
+    report = {r.table_name: r for r in incremental.incremental_warehouse_run(spark, f"{scratch}/next", root).collect()}
+    after = _files(f"{root}/versions/*/fact_*")
+    added = {os.path.basename(os.path.dirname(p)) for p in after.keys() - before.keys()}
+    assert before.items() <= after.items() and added == {f"_part={newest.row_id // 100}", f"_part={newest.order_date:%Y-%m}"}
+    assert (report["fact_order_items"].changed, report["fact_order_items"].added) == (1, 0) and report["fact_orders"].changed == 1
+    assert [float(r.sales_amount) for r in store.read("fact_order_items").where(F.col("item_id") == newest.row_id).collect()] == [77.5]
+
+
+def test_a_commit_on_an_outdated_base_is_refused(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    versions = [store.new_version() for _ in range(3)]
+    for version in versions:
+        store.write(version, {"numbers": spark.range(2)})
+    store.commit(versions[0])
+    store.commit(versions[1], base=versions[0])
+    with pytest.raises(OutdatedVersionError):
+        store.commit(versions[2], base=versions[0])
+    assert store.current() == versions[1] and store.read("numbers").count() == 2
