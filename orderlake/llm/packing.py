@@ -173,13 +173,13 @@ def _pack(kind: np.dtype, idf: np.ndarray, window: int, with_ids: bool):
             nonlocal sequence
             offset = 0
             for doc_id, start, total, ids in pieces:
-                yield (doc_id, start, len(ids), zlib.crc32(ids.astype("<u4")), total, sequence, offset, ids.tobytes() if with_ids else None)
+                yield (doc_id, start, len(ids), zlib.crc32(ids.astype("<u4")), total, sequence, offset, ids.astype(np.int32) if with_ids else None)
                 offset += len(ids)
             sequence += 1
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces)) or [()] * 8
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 7 + [pa.binary()])], [*PIECE_NAMES, "ids"])
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 7 + [pa.list_(pa.int32())])], [*PIECE_NAMES, "ids"])
 
         for batch in text_slices(batches, 3, SHARD_TOKENS * kind.itemsize):
             lists = [np.frombuffer(value.as_buffer(), kind) for value in batch.column(3)]
@@ -201,7 +201,7 @@ def _pack(kind: np.dtype, idf: np.ndarray, window: int, with_ids: bool):
 
 def _unpacked_ids(kind: np.dtype):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 7):
             ids = pa.array([np.frombuffer(value.as_buffer(), kind).astype(np.int32) for value in batch.column(7)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:7], ids], batch.schema.names)
 
@@ -219,8 +219,7 @@ def pack_documents(
     """
     vocabulary = max(end_id + 1, tokens.vocabulary_size(tokenizer))
     kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-    packed = f"{PIECE}, ids binary"
-    cut = materialize(spark, docs.select("doc_id", "text").mapInArrow(_cut(tokenizer, kind, window, end_id, with_ids), packed), "cut_documents")
+    cut = materialize(spark, docs.select("doc_id", "text").mapInArrow(_cut(tokenizer, kind, window, end_id, with_ids), f"{PIECE}, ids binary"), "cut_documents")
     rests = cut.where("sequence_id is null").select("doc_id", "start", "doc_tokens", "ids")
     holders = _document_frequencies(rests, kind, vocabulary)
     n, n_bytes = rests.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()
@@ -230,9 +229,11 @@ def pack_documents(
     # Copies have one key; their ids and places tell them apart, so that no task gets all of them.
     order = ["key", F.xxhash64("doc_id", "start"), "doc_id"]
     dealt = keyed.repartitionByRange(1 + n_bytes // TASK_BYTES, *order).sortWithinPartitions(*order)
-    windows = dealt.select("doc_id", "start", "doc_tokens", "ids").mapInArrow(_pack(kind, idf, window, with_ids), packed)
-    pieces = cut.where("sequence_id is not null").union(windows)
-    return pieces.mapInArrow(_unpacked_ids(kind), f"{PIECE}, ids array<int>") if with_ids else pieces.drop("ids")
+    windows = dealt.select("doc_id", "start", "doc_tokens", "ids").mapInArrow(_pack(kind, idf, window, with_ids), f"{PIECE}, ids array<int>")
+    full = cut.where("sequence_id is not null")
+    if with_ids:
+        return full.mapInArrow(_unpacked_ids(kind), f"{PIECE}, ids array<int>").union(windows)
+    return full.drop("ids").union(windows.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
