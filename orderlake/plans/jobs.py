@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import analytics, baskets, cleaning, customers, duplicates, forecast, marts, metrics, model, quality, selection
+from orderlake.operators import analytics, baskets, cleaning, customer_value, customers, duplicates, forecast, marts, metrics, model
+from orderlake.operators import quality, revisions, selection
 from orderlake.operators.selection import Selection
 from orderlake.session import materialize
 from orderlake.sources.feed import read_feed, scan_feed
@@ -368,3 +369,24 @@ def products_bought_together_job(spark: SparkSession, location: str) -> DataFram
 def revenue_forecast_job(spark: SparkSession, location: str) -> DataFrame:
     """Each category's monthly revenue of the coming year, from trend and season."""
     return forecast.revenue_forecast(materialize(spark, forecast.monthly_revenue(sales(spark, location)), "monthly_revenue"))
+
+
+def customer_value_scores_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they ordered."""
+    activity = materialize(spark, customer_value.customer_activity(read_table(spark, location, "fact_orders")), "customer_activity")
+    counts = materialize(spark, customer_value.value_counts(activity), "value_counts")
+    return customer_value.customer_value_scores(activity, customer_value.score_limits(counts))
+
+
+def revenue_revisions_job(spark: SparkSession, location: str) -> DataFrame:
+    """Each order month's revenue as known at every later month end."""
+    versions = cleaning.clean_lines(scanned_feed(spark, location), keep_received_at=True)
+    return revisions.revenue_revisions(materialize(spark, revisions.monthly_news(versions), "monthly_news"))
+
+
+def product_recommendations_job(spark: SparkSession, location: str) -> DataFrame:
+    """For every customer the ten products not bought yet that go best with what they bought."""
+    contents = materialize(spark, baskets.baskets(read_table(spark, location, "fact_order_items")), "baskets")
+    together = baskets.products_bought_together(contents, read_table(spark, location, "fact_order_items"))
+    bought = materialize(spark, baskets.bought_products(contents, read_table(spark, location, "fact_orders")), "bought_products")
+    return baskets.product_recommendations(bought, baskets.similar_products(together))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, duplicates, marts, metrics, quality
@@ -281,6 +281,39 @@ def report_from_warehouse(spark: SparkSession, location: str, out_path: str | No
     return spark.read.schema(doc.schema).json(path)
 
 
+# Columns of the flat report after section and position.
+REPORT_COLUMNS = {
+    "name": "string", "city": "string", "state": "string", "category": "string", "sub_category": "string", "order_date": "date",
+    "orders": "bigint", "units": "bigint", "revenue": "decimal(24,4)", "profit": "decimal(24,4)", "avg_order_value": "decimal(24,4)",
+}
+
+
+def report_rows(document: DataFrame) -> DataFrame:
+    """The summary document as a flat table: one row per entry, with its section and its place there."""
+
+    def entry(section: str, position: Column, source: Column | None, **named: str) -> Column:
+        value = lambda field: F.col(field) if source is None else source[field]
+        columns = [(value(named[c]) if c in named else F.lit(None)).cast(kind).alias(c) for c, kind in REPORT_COLUMNS.items()]
+        return F.struct(F.lit(section).alias("section"), position.cast("int").alias("position"), *columns)
+
+    sums = {"revenue": "revenue", "profit": "profit"}
+    best = entry("best_customer", F.lit(1), F.col("best_customer"), name="customer_name", city="city", state="state", revenue="lifetime_value", profit="profit")
+    product = lambda p, i: entry("top_product", i + 1, p, name="product_name", category="category", sub_category="sub_category", units="units_sold", **sums)
+    day = lambda d, i: entry("sample_day", i + 1, d, order_date="order_date", orders="orders_count", avg_order_value="avg_order_value", **sums)
+    entries = F.concat(
+        F.array(entry("totals", F.lit(1), None, orders="orders", **sums)),
+        F.filter(F.array(best), lambda _: F.col("best_customer").isNotNull()),
+        F.transform("top_products", product),
+        F.transform("sample_daily_sales", day),
+    )
+    return document.select(F.inline(entries))
+
+
+def report_table(spark: SparkSession, location: str) -> DataFrame:
+    """The summary report of a warehouse folder as a flat table, for tools that read no nested columns."""
+    return report_rows(materialize(spark, report_document(read_warehouse(spark, location)), "report"))
+
+
 def warehouse_database_load(
     spark: SparkSession,
     location: str,
