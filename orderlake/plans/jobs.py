@@ -389,4 +389,5 @@ def product_recommendations_job(spark: SparkSession, location: str) -> DataFrame
     contents = materialize(spark, baskets.baskets(read_table(spark, location, "fact_order_items")), "baskets")
     together = baskets.products_bought_together(contents, read_table(spark, location, "fact_order_items"))
     bought = materialize(spark, baskets.bought_products(contents, read_table(spark, location, "fact_orders")), "bought_products")
-    return baskets.product_recommendations(bought, baskets.similar_products(together))
+    similar = materialize(spark, baskets.similar_products(together, contents), "similar_products")
+    return baskets.product_recommendations(bought, similar)
