@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from orderlake.llm.columns import read_table
 
 SCALE = 256
 BLOCK_ROWS = 1 << 14
-CHUNK_QUERIES = 128
+GROUP_QUERIES = 1 << 14
 
 
 @dataclass
@@ -119,21 +120,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.int64)
 
 
-INDEX = "block int, dims int, vec_ids array<long>, least array<long>, widths array<long>, bitmaps binary"
+FOUND = "query_id long, vec_id long, score long"
 
 
-def build_index(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """One row of bitmaps per block and vector length, from rows (vec_id, dims, vector)."""
-
-    def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by("vec_id")
-        slices = Slices.build(_matrix(table["vector"]))
-        values = [table["block"][0].as_py(), table["dims"][0].as_py(), table["vec_id"].to_pylist(), slices.least.tolist(), slices.widths.tolist(), slices.bitmaps.tobytes()]
-        kinds = [pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3, pa.binary()]
-        return pa.table([pa.array([v], k) for v, k in zip(values, kinds)], ["block", "dims", "vec_ids", "least", "widths", "bitmaps"])
-
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    return vectors.select("vec_id", "dims", "vector", block.alias("block")).groupBy("block", "dims").applyInArrow(build, INDEX)
+def _search(table: pa.Table, k: int) -> pa.RecordBatch:
+    """Index the rows of ``table`` that do not ask, all of one length, and find the ``k`` best for each that does."""
+    indexed, asking = table.filter(pc.invert(table["asks"])).sort_by("vec_id"), table.filter(table["asks"])
+    found = [(np.zeros(0, np.int64),) * 3]
+    if indexed.num_rows and asking.num_rows:
+        slices, ids = Slices.build(_matrix(indexed["vector"])), indexed["vec_id"].to_numpy()
+        for query_id, query in zip(asking["vec_id"].to_numpy(), _matrix(asking["vector"])):
+            own = np.arange(*np.searchsorted(ids, [query_id, query_id + 1]))
+            best, scores = slices.top(query, k, own)
+            found.append((np.full(len(best), query_id), ids[best], scores))
+    columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)]
+    return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -147,32 +148,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     rows = vectors.select("vec_id", quantised(F.col("embedding")).alias("vector")).where("vec_id is not null and size(vector) > 0").withColumn("dims", F.size("vector"))
     n, n_queries = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
-    n_blocks, n_chunks = 1 + n // BLOCK_ROWS, 1 + n_queries // CHUNK_QUERIES
-    chunk = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(n_chunks)).cast("int")
+    n_blocks, n_groups = 1 + n // BLOCK_ROWS, 1 + n_queries // GROUP_QUERIES
+    block, group = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(n_groups))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
     asked = rows.where(is_query).groupBy("vec_id", "dims").agg(F.min("vector").alias("vector"))
-    chunks = asked.groupBy(chunk.alias("chunk"), "dims").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    # Every chunk of queries meets every block of the index in a task of its own.
-    spread = chunks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = spread.join(build_index(rows, n_blocks), ["block", "dims"]).repartitionById(
-        n_blocks * n_chunks, F.col("chunk") * n_blocks + F.col("block")
+    # Every block of rows meets every group of queries in a task of its own, which indexes the block. Both are dealt
+    # there by one shuffle: a join could send all copies of the queries through the driver.
+    dealt = rows.select("vec_id", "dims", "vector", F.lit(False).alias("asks"), block.alias("block"), each(n_groups).alias("group")).union(
+        asked.select("vec_id", "dims", "vector", F.lit(True), each(n_blocks), group)
     )
+    tasks = dealt.repartitionById(n_blocks * n_groups, (F.col("group") * n_blocks + F.col("block")).cast("int"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                ids, least, widths = (row[c].values.to_numpy() for c in ("vec_ids", "least", "widths"))
-                bitmaps = np.frombuffer(row["bitmaps"].as_buffer(), np.uint64).reshape(int(widths.sum()), -(-len(ids) // 64))
-                slices = Slices(len(ids), least, widths, bitmaps)
-                found = []
-                for query in row["queries"].as_py():
-                    own = np.arange(*np.searchsorted(ids, [query["vec_id"], query["vec_id"] + 1]))
-                    best, scores = slices.top(np.array(query["vector"], np.int64), k, own)
-                    found += zip([query["vec_id"]] * len(best), ids[best].tolist(), scores.tolist())
-                columns = list(zip(*found)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    of_blocks = pairs.select("queries", "vec_ids", "least", "widths", "bitmaps").mapInArrow(search, "query_id long, vec_id long, score long")
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts)
+            for dims in table["dims"].unique():
+                yield _search(table.filter(pc.equal(table["dims"], dims)), k)
+
+    of_blocks = tasks.select("vec_id", "dims", "vector", "asks").mapInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return of_blocks.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

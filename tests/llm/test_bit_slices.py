@@ -23,7 +23,7 @@ def test_sums_of_bitmaps_equal_inner_products():
 
 def test_nearest_equals_brute_force_with_ties_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(bit_slices, "BLOCK_ROWS", 40)
-    monkeypatch.setattr(bit_slices, "CHUNK_QUERIES", 3)
+    monkeypatch.setattr(bit_slices, "GROUP_QUERIES", 3)
     rng = random.Random(7)
     rows = [(i, [rng.choice([-0.5, 0.1, 0.25, 1.7]) for _ in range(4)], 1) for i in range(150)]
     rows += [(i, [0.5] * 4, 1) for i in range(150, 190)]
@@ -43,3 +43,11 @@ def test_few_and_no_vectors(spark):
     assert bit_slices.nearest(spark.createDataFrame([], schema), F.col("vec_id") % 50 == 0, 5).count() == 0
     two = spark.createDataFrame([(0, [1.0]), (1, [1.0])], schema)
     assert [tuple(r) for r in bit_slices.nearest(two, F.col("vec_id") % 50 == 0, 5).collect()] == [(0, 1, 1, 65536)]
+
+
+def test_queries_are_dealt_to_blocks_without_passing_the_driver(spark, capsys):
+    frame = spark.range(200).selectExpr("id AS vec_id", "array(float(id), 1f) AS embedding")
+    found = bit_slices.nearest(frame, F.col("vec_id") % 50 == 0, 5)
+    assert found.count() == 20
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
