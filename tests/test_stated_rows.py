@@ -4,9 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, cleaning, duplicates, incremental, marts, metrics, quality, selection
-from orderlake.operators.model import build_model
+from orderlake.operators.model import build_current_model, build_model, current_customers, model_customers, order_headers
+from orderlake.schemas import CUSTOMER_ATTRIBUTES
 from orderlake.sources import files
 from orderlake.sources.feed import scan_feed
 from orderlake.streaming import ingest
@@ -160,3 +162,19 @@ def test_text_rows_survive_or_are_quarantined_whole(spark, scratch):
     assert [r.product_name for r in got] == ['Lamp "Ö"\twith\nback\\slash']
     bad = sorted((r.row.rstrip("\n") for r in spark.read.parquet(f"{scratch}/bad").collect()), key=len)
     assert bad == ["\t".join(r) for r in (good[:-1], good + ["one too many"])]
+
+
+def _resent_feed(spark):
+    """Clean lines in which an order's lines disagree on its header and one of them is sent again."""
+    later = dt.datetime(2023, 1, 1)
+    raw = small_feed() + [line(6, "K-13", "7/19/2022", "U3", "Westfold", "W4", "Storage", "65", "4", "0.2", "9", segment="Corporate", received_at=later)]
+    raw += [line(7, "K-13", "7/19/2022", "U9", "Farhaven", "W4", "Shelving", "1", "1", "0", "0", segment="Corporate")]
+    return cleaning.clean_lines(scan_feed(feed(spark, raw)), keep_received_at=True)
+
+
+def test_headers_model_the_current_lines_without_joining_them(spark):
+    lines = _resent_feed(spark)
+    newest = duplicates.latest_versions(lines)
+    got = build_current_model(newest, order_headers(newest, duplicates.ORDER_LEVEL)).tables()
+    for name, want in build_model(duplicates.current_lines(lines)).tables().items():
+        assert got[name].columns == want.columns and sorted(map(str, got[name].collect())) == sorted(map(str, want.collect()))
