@@ -178,3 +178,9 @@ def test_headers_model_the_current_lines_without_joining_them(spark):
     got = build_current_model(newest, order_headers(newest, duplicates.ORDER_LEVEL)).tables()
     for name, want in build_model(duplicates.current_lines(lines)).tables().items():
         assert got[name].columns == want.columns and sorted(map(str, got[name].collect())) == sorted(map(str, want.collect()))
+
+
+def test_copies_are_counted_on_short_rows(spark, capsys):
+    duplicates.duplicate_feed_lines(scan_feed(feed(spark, small_feed()))).explain()
+    shuffles = [row for row in capsys.readouterr().out.splitlines() if "hashpartitioning" in row]
+    assert shuffles and not any("customer_name" in row for row in shuffles)
