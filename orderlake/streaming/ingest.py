@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.cleaning import clean_lines, clean_lines_cte, feed_rejects
+from orderlake.operators.duplicates import fingerprint
 from orderlake.schemas import CLEAN_LINE, FEED_COLUMNS, RECEIVED_AT
 from orderlake.session import new_work_dir
 from orderlake.sources.feed import normalize_headers, scan_feed
@@ -27,6 +28,8 @@ from orderlake.streaming.source import read_feed_stream
 
 ARRIVAL_DAY = "_arrival_day"
 FINGERPRINT = ["_print_a", "_print_b"]
+# Feed rows that a task compares with each other, on average at most.
+TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -59,13 +62,10 @@ class IngestPaths:
 
 def _with_fingerprint(raw: DataFrame) -> DataFrame:
     columns = [*FEED_COLUMNS, RECEIVED_AT]
-    # NULL and empty text hash alike unless told apart.
-    told_apart = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
     return raw.select(
         *columns,
         F.coalesce(F.to_date(RECEIVED_AT), F.lit("1970-01-01").cast("date")).alias(ARRIVAL_DAY),
-        F.xxhash64(F.lit(1), *told_apart).alias(FINGERPRINT[0]),
-        F.xxhash64(F.lit(2), *told_apart).alias(FINGERPRINT[1]),
+        *fingerprint(columns),
     )
 
 
@@ -79,7 +79,8 @@ def _write_batch(paths: IngestPaths):
         if batch_id in done:
             return
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        rows = _with_fingerprint(batch).distinct()
+        # Copies meet in one task before they are compared, so that no task holds more rows as batches grow.
+        rows = _with_fingerprint(batch).repartition(1 + batch.count() // TASK_ROWS, *FINGERPRINT).distinct()
         taken = [paths.part(name, "taken") for name in done.values()]
         if taken:
             rows = rows.join(spark.read.schema(rows.select(*prints).schema).parquet(*taken), prints, "left_anti")

@@ -184,3 +184,12 @@ def test_copies_are_counted_on_short_rows(spark, capsys):
     duplicates.duplicate_feed_lines(scan_feed(feed(spark, small_feed()))).explain()
     shuffles = [row for row in capsys.readouterr().out.splitlines() if "hashpartitioning" in row]
     assert shuffles and not any("customer_name" in row for row in shuffles)
+
+
+def test_large_batches_are_compared_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 1)
+    feed(spark, small_feed() * 2).coalesce(1).write.parquet(f"{scratch}/feed")
+    paths = ingest.run_ingest(spark, f"{scratch}/feed", f"{scratch}/ingest")
+    (attempt,) = paths.finished(spark).values()
+    assert len(spark.read.parquet(paths.part(attempt, "rows")).inputFiles()) > 1
+    assert ingest.read_clean(spark, paths).count() == cleaning.clean_lines(scan_feed(feed(spark, small_feed()))).count()
