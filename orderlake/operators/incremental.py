@@ -44,7 +44,11 @@ def refresh_orders(orders: DataFrame, upserted_items: DataFrame, newest_lines: D
     newest feed line, or what the order had if the feed has no line of it any
     more. An order that lost its last line goes.
     """
-    touched = touched_orders(items_before, newest_lines)
+    return rebuild_orders(orders, upserted_items, newest_lines, touched_orders(items_before, newest_lines))
+
+
+def rebuild_orders(orders: DataFrame, upserted_items: DataFrame, newest_lines: DataFrame, touched: DataFrame) -> DataFrame:
+    """``refresh_orders`` for known ``touched_orders``, which it reads several times."""
     untouched = orders.join(touched, "order_id", "left_anti")
     header = [c for c in ORDER_HEADER if c in orders.columns]
     known = orders.join(touched, "order_id", "left_semi").select("order_id", F.struct(*header).alias("_h"), F.lit(None).cast("timestamp").alias("_at"), F.lit(0).cast("bigint").alias("_row"))

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning
-from orderlake.operators.duplicates import current_lines
-from orderlake.operators.incremental import differing_parts, newest_feed_lines, refresh_orders, table_changes, touched_orders, upsert_dimension, upsert_items
-from orderlake.operators.model import model_customers, model_products
+from orderlake.operators.incremental import differing_parts, newest_feed_lines, rebuild_orders, table_changes, touched_orders, upsert_dimension, upsert_items
+from orderlake.operators.model import current_customers, model_products, order_headers
 from orderlake.plans.refresh import build_marts
-from orderlake.schemas import BASE_TABLES
+from orderlake.schemas import BASE_TABLES, CUSTOMER_ATTRIBUTES
 from orderlake.session import materialize, new_work_dir
 from orderlake.sources.feed import read_feed, scan_feed
 from orderlake.sources.warehouse import VersionedStore, Warehouse, read_table, table_path
@@ -78,9 +77,10 @@ class _Update:
 
     def refresh_orders(self) -> None:
         orders, items = self.before("fact_orders"), self.before("fact_order_items", self.touched_items)
-        known = orders.join(touched_orders(items, self.newest), "order_id", "left_semi").select("order_date")
+        touched = materialize(self.spark, touched_orders(items, self.newest), "touched_orders")
+        known = orders.join(touched, "order_id", "left_semi").select("order_date")
         months = known.union(self.newest.select("order_date")).select(order_part(F.col("order_date")).alias("part")).distinct().collect()
-        refreshed = refresh_orders(orders, self.after("fact_order_items"), self.newest, items)
+        refreshed = rebuild_orders(orders, self.after("fact_order_items"), self.newest, touched)
         self.write("fact_orders", refreshed, order_part(F.col("order_date")), [r.part for r in months])
 
     def commit(self) -> None:
@@ -124,8 +124,9 @@ def incremental_warehouse_run(spark: SparkSession, location: str, target_root: s
     update = _Update(spark, location, target_root or new_work_dir(spark, "warehouse"))
     update.merge_items()
     update.refresh_orders()
-    lines = materialize(spark, current_lines(update.newest), "current_lines")
-    dimensions = {"dim_customers": model_customers(lines), "dim_products": model_products(lines)}
+    customers = current_customers(order_headers(update.newest, ["customer_id", *CUSTOMER_ATTRIBUTES]))
+    dimensions = {"dim_customers": customers, "dim_products": model_products(update.newest)}
+    dimensions = {name: materialize(spark, rows, name) for name, rows in dimensions.items()}
     update.store.write(update.version, {name: upsert_dimension(update.before(name), rows) for name, rows in dimensions.items()})
     customers, products = (update.store.read(name, update.version) for name in dimensions)
     new = Warehouse(customers, products, update.after("fact_orders"), update.after("fact_order_items"))

@@ -180,6 +180,12 @@ def test_headers_model_the_current_lines_without_joining_them(spark):
         assert got[name].columns == want.columns and sorted(map(str, got[name].collect())) == sorted(map(str, want.collect()))
 
 
+def test_customers_need_their_own_columns_of_the_headers_only(spark):
+    newest = duplicates.latest_versions(_resent_feed(spark))
+    got = current_customers(order_headers(newest, ["customer_id", *CUSTOMER_ATTRIBUTES]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, model_customers(duplicates.current_lines(newest.withColumn("received_at", F.current_timestamp()))).collect()))
+
+
 def test_copies_are_counted_on_short_rows(spark, capsys):
     duplicates.duplicate_feed_lines(scan_feed(feed(spark, small_feed()))).explain()
     shuffles = [row for row in capsys.readouterr().out.splitlines() if "hashpartitioning" in row]
