@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import tokens
-from orderlake.llm.batches import ranges, text_slices
+from orderlake.llm.batches import text_slices
 from orderlake.llm.columns import read_table
 from orderlake.session import materialize
 
@@ -32,6 +32,8 @@ END_ID = 0
 K1, B = 1.2, 0.75
 # Tokens that one index holds, and bytes of rests that one task packs, both at most about so many.
 SHARD_TOKENS, TASK_BYTES = 1_500_000, 32 << 20
+# Neighbours that are ranked at first, and the share of unused lists in an index below which it drops the used ones.
+FIRST_RANKED, SPARSE = 16, 0.8
 # Parts of a lexical key and the bits of each.
 KEY_PARTS, KEY_BITS = 3, 21
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -43,25 +45,45 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray):
         self.n = len(sizes)
-        vocabulary, terms = np.unique(ids, return_inverse=True)
-        entry, counts = np.unique(np.repeat(np.arange(self.n), sizes) * len(vocabulary) + terms, return_counts=True)
-        owner, term = np.divmod(entry, max(1, len(vocabulary)))
-        idf = idf[vocabulary]
+        entry, counts = np.unique(np.repeat(np.arange(self.n), sizes) * len(idf) + ids, return_counts=True)
+        owner, term = np.divmod(entry, len(idf))
         telling = idf[term] > 0
         owner, term, counts = owner[telling], term[telling], counts[telling]
         length = sizes[owner] / max(1.0, sizes.mean())
         weight = idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
         self.terms, self.term_ends = term, np.searchsorted(owner, np.arange(self.n + 1))
-        by_term = np.argsort(term, kind="stable")
+        # Numbers of 16 bits sort several times faster.
+        by_term = np.argsort(term.astype(np.min_scalar_type(len(idf))), kind="stable")
         self.owners, self.weights = owner[by_term], weight[by_term]
-        self.postings = np.searchsorted(term[by_term], np.arange(len(vocabulary) + 1))
+        self.postings = np.append(0, np.cumsum(np.bincount(term, minlength=len(idf))))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every list for the distinct terms of one of them."""
+        """The BM25 score of every list for the distinct terms of one of them; 0 for lists left out by ``keep``."""
         terms = self.terms[self.term_ends[seed] : self.term_ends[seed + 1]]
-        begins = self.postings[terms]
-        found = ranges(begins, self.postings[terms + 1] - begins)
-        return np.bincount(self.owners[found], self.weights[found], self.n)
+        if not len(terms):
+            return np.zeros(self.n)
+        spans = [slice(a, b) for a, b in zip(self.postings[terms].tolist(), self.postings[terms + 1].tolist())]
+        return np.bincount(np.concatenate([self.owners[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.n)
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Score only the wanted lists from now on."""
+        kept = wanted[self.owners]
+        self.owners, self.weights = self.owners[kept], self.weights[kept]
+        self.postings = np.append(0, np.cumsum(kept))[self.postings]
+
+
+def best_lists(scores: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
+    """The lists of highest score, equal ones in their order, until they fill the room or none is left."""
+    n = FIRST_RANKED
+    while n < len(scores):
+        near = np.flatnonzero(scores >= np.partition(scores, len(scores) - n)[len(scores) - n])
+        if sizes[near].sum() >= room:
+            break
+        n *= 8
+    else:
+        near = np.arange(len(scores))
+    ranked = near[np.argsort(-scores[near], kind="stable")]
+    return ranked[: int(np.searchsorted(np.cumsum(sizes[ranked]), room)) + 1]
 
 
 def fill_windows(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -70,6 +92,7 @@ def fill_windows(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray, window: in
     Every id lies in one window; all windows but the last are full.
     """
     index, taken, unused = ShardIndex(ids, sizes, idf), np.zeros(len(sizes), np.int64), sizes > 0
+    indexed = len(sizes)
     for seed in range(len(sizes)):
         while unused[seed]:
             n = min(window, int(sizes[seed] - taken[seed]))
@@ -78,9 +101,10 @@ def fill_windows(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray, window: in
             unused[seed] = taken[seed] < sizes[seed]
             if room:
                 free = np.flatnonzero(unused)
-                ranked = free[np.argsort(-index.scores(seed)[free], kind="stable")]
-                last = int(np.searchsorted(np.cumsum((sizes - taken)[ranked]), room)) + 1
-                for other in ranked[:last].tolist():
+                if len(free) < SPARSE * indexed:
+                    index.keep(unused)
+                    indexed = len(free)
+                for other in free[best_lists(index.scores(seed)[free], (sizes - taken)[free], room)].tolist():
                     n = min(room, int(sizes[other] - taken[other]))
                     pieces.append((other, int(taken[other]), n))
                     taken[other] += n

@@ -29,6 +29,29 @@ def test_scores_equal_bm25_by_hand():
         assert abs(got[i] - want) < 1e-9
 
 
+def test_best_lists_begin_the_full_ranking():
+    rng = np.random.default_rng(3)
+    for n in (1, 15, 16, 17, 500):
+        # Few different scores, so that many are equal.
+        scores, sizes = rng.integers(0, 9, n) / 2, rng.integers(1, 50, n)
+        ranking = np.argsort(-scores, kind="stable")
+        for room in (1, 60, 2000, 10**6):
+            got = packing.best_lists(scores, sizes, room)
+            assert got.tolist() == ranking[: len(got)].tolist()
+            assert sizes[got[:-1]].sum() < room and (sizes[got].sum() >= room or len(got) == n)
+
+
+def test_an_index_drops_used_lists_and_scores_the_others_as_before():
+    rng = np.random.default_rng(4)
+    lists = [rng.integers(0, 40, 12).tolist() for _ in range(30)]
+    index = packing.ShardIndex(np.concatenate(lists), np.full(30, 12), weights(lists))
+    before, held, wanted = [index.scores(i) for i in range(30)], len(index.owners), np.arange(30) % 3 == 0
+    index.keep(wanted)
+    assert len(index.owners) < held / 2
+    for i in range(30):
+        assert index.scores(i).tolist() == np.where(wanted, before[i], 0).tolist()
+
+
 def test_every_id_lies_in_one_piece_and_windows_are_full(spark, documents):
     rng = random.Random(8)
     rows = [(i, " ".join(rng.choice(["red", "blue", "green"]) for _ in range(rng.randrange(90))), "s") for i in range(150)]
