@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.text import null_if_token
 from orderlake.schemas import FEED_COLUMNS, HEADER_ALIASES, NULL_TOKENS, RECEIVED_AT, ROW_ID_TEXT
+from orderlake.sources import large_text
 
 
 class MissingColumnsError(KeyError):
@@ -60,17 +61,46 @@ def scan_feed(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS, keep_row_id_t
 
 MALFORMED = "_malformed_row"
 
-
-def _first_line(spark: SparkSession, file: str) -> str:
-    """The first line of a text file, which may be compressed."""
+TSV_OPTIONS = {
+    "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "PERMISSIVE",
+    # A row's fields are only counted if all of them are read.
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": MALFORMED,
+}
+
+
+def _first_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """The first line of a text file, which may be compressed, and the line's end if the file is to be read in blocks."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
     stream = path.getFileSystem(conf).open(path)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-    line = reader.readLine()
+    line = reader.readLine() or ""
     reader.close()
-    return line or ""
+    if codec or path.getFileSystem(conf).getFileStatus(path).getLen() <= large_text.BLOCK_BYTES:
+        return line, None
+    stream = path.getFileSystem(conf).open(path)
+    stream.seek(len(line.encode()))
+    end = bytes([stream.read(), stream.read()])
+    stream.close()
+    # Spark finds no blocks of lines that end in a carriage return alone.
+    return line, "\n" if end[:1] == b"\n" else "\r\n" if end == b"\r\n" else None
+
+
+def _parsed(rows: DataFrame, n_fields: int, line_end: str) -> DataFrame:
+    """The fields of rows that are given as text, as Spark's reader of whole files parses them."""
+    names = [f"_{i}" for i in range(n_fields)]
+    schema = ", ".join(f"{name} string" for name in [*names, MALFORMED])
+    # Taken out of an array, a row is parsed once and not once for each field.
+    parsed = rows.select(F.inline(F.array(F.from_csv("row", schema, {k: str(v) for k, v in TSV_OPTIONS.items()}))))
+    # That reader turns the file's line ends into plain ones inside fields too.
+    return parsed.select(*[F.replace(name, F.lit(line_end), F.lit("\n")) for name in names], MALFORMED)
 
 
 def read_tsv_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -82,34 +112,25 @@ def read_tsv_rows(spark: SparkSession, path: str) -> DataFrame:
     quotes; no value is trimmed. A row with too many or too few fields has its
     original text in ``_malformed_row``, which is NULL for all others.
     """
-    reader = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        # A row's fields are only counted if all of them are read.
-        .option("columnPruning", False)
-        .option("columnNameOfCorruptRecord", MALFORMED)
-        # A file whose header is not the expected one fails the job.
-        .option("enforceSchema", False)
-    )
-    by_header: dict[str, list[str]] = {}
+    # A file whose header is not the expected one fails the job.
+    reader = spark.read.options(**TSV_OPTIONS, header=True, multiLine=True, enforceSchema=False)
+    by_header: dict[tuple[str, str | None], list[str]] = {}
     for file in spark.read.text(path).inputFiles():
         by_header.setdefault(_first_line(spark, file), []).append(file)
     # Empty files have no header, and no rows either.
-    by_header.pop("", None)
+    by_header.pop(("", None), None)
     if not by_header:
         raise MissingColumnsError(FEED_COLUMNS)
     # Readers keep the schema that they are given, so all names are read first.
     names = {header: reader.csv(files[0]).columns for header, files in by_header.items()}
     rows = None
     for header, files in by_header.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names[header], MALFORMED]])
-        part = require_columns(normalize_headers(reader.schema(schema).csv(files)))
+        columns = [*names[header], MALFORMED]
+        if header[1]:
+            part = _parsed(large_text.large_file_rows(spark, files, header[1]), len(names[header]), header[1]).toDF(*columns)
+        else:
+            part = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(files)
+        part = require_columns(normalize_headers(part))
         rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
     return rows
 
