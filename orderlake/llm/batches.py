@@ -1,9 +1,11 @@
-"""Cut Arrow batches of texts into slices of bounded size."""
+"""Cut Arrow batches of texts into slices of bounded size, and free what tasks leave in memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,27 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int =
     pa.default_memory_pool().release_unused()
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def freeing_memory(task: Task) -> Task:
+    """``task`` for mapInArrow, which gives unused memory back to the system at its end.
+
+    Otherwise an idle Python process keeps it, beside the work that Spark does next.
+    """
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _powers.cache_clear()
+        pa.default_memory_pool().release_unused()
+        # Not every C library has this call.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+        if trim:
+            trim(0)
+
+    return run
+
+
 BASE = 0x9E3779B97F4A7C15
 
 

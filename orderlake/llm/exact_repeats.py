@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import mixed, packed_by_group, ranges, slice_hashes, text_slices, unpacked
+from orderlake.llm.batches import freeing_memory, mixed, packed_by_group, ranges, slice_hashes, text_slices, unpacked
 from orderlake.llm.columns import let, read_table
 from orderlake.llm.suffix_sorting import repeated_places
 from orderlake.llm.tokens import forget_encoder
@@ -137,6 +137,7 @@ def repeated_segments(rows: np.ndarray, keep_first: bool = False) -> tuple[np.nd
 
 
 def _cut(n_groups: int, keep_first: bool):
+    @freeing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoder()
         for batch in text_slices(batches, 1, 4 << 20):
@@ -148,6 +149,7 @@ def _cut(n_groups: int, keep_first: bool):
 
 def _cut_strings(n_groups: int, keep_first: bool):
     """Every string of 200 bytes in segments (key, start, part) as a segment of its own."""
+    @freeing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2, SLICE_BYTES):
             parts = batch.column(2).to_pylist()
@@ -164,6 +166,7 @@ def _cut_strings(n_groups: int, keep_first: bool):
 
 
 def _match(keep_first: bool):
+    @freeing_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = unpacked(batches, SEGMENT)
         if len(rows):
@@ -175,7 +178,7 @@ def _match(keep_first: bool):
 
 
 def _sort(keep_first: bool):
-    return lambda batches: _sorted_spans(batches, keep_first)
+    return freeing_memory(lambda batches: _sorted_spans(batches, keep_first))
 
 
 def _sorted_spans(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:

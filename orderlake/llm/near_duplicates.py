@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import BASE, mixed, packed_by_group, ranges, span_hashes, text_slices, unpacked
+from orderlake.llm.batches import BASE, freeing_memory, mixed, packed_by_group, ranges, span_hashes, text_slices, unpacked
 from orderlake.llm.columns import read_table
 from orderlake.llm.components import components
 from orderlake.llm.tokens import forget_encoder
@@ -197,6 +197,7 @@ def exact_links(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return _roots(len(sizes), lambda some: linked[some])
 
 
+@freeing_memory
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forget_encoder()
     for batch in text_slices(batches, 1, SLICE_BYTES, SLICE_ROWS):
@@ -207,6 +208,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sign(n_groups: int):
+    @freeing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1, 4 * SLICE_BYTES, SLICE_ROWS):
             parts = []
@@ -217,11 +219,13 @@ def _sign(n_groups: int):
     return sign
 
 
+@freeing_memory
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = likely_links(unpacked(batches, SIGNED))
     yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
+@freeing_memory
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links of rows (block, doc_id, text) that arrive sorted by block."""
     def links(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:

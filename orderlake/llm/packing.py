@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import tokens
-from orderlake.llm.batches import text_slices
+from orderlake.llm.batches import freeing_memory, text_slices
 from orderlake.llm.columns import read_table
 from orderlake.session import materialize
 
@@ -116,6 +116,7 @@ def fill_windows(ids: np.ndarray, sizes: np.ndarray, idf: np.ndarray, window: in
 def _cut(tokenizer: str, kind: np.dtype, window: int, end_id: int, with_ids: bool):
     """Encode texts; full windows are placed at once, the ids of rests wait for their neighbours."""
 
+    @freeing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.encoder(tokenizer).encode
         sequence = TaskContext.get().partitionId() << 32
@@ -140,6 +141,7 @@ def _cut(tokenizer: str, kind: np.dtype, window: int, end_id: int, with_ids: boo
 def _document_frequencies(rests: DataFrame, kind: np.dtype, vocabulary: int) -> np.ndarray:
     """How many rests hold each token; one number for each token of the vocabulary."""
 
+    @freeing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens.forget_encoder()
         holders = np.zeros(vocabulary, np.int64)
@@ -172,6 +174,7 @@ def lexical_orders(idf: np.ndarray, seed: int = 17) -> np.ndarray:
 
 
 def _with_keys(kind: np.dtype, idf: np.ndarray):
+    @freeing_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = lexical_orders(idf)
         for batch in text_slices(batches, 3):
@@ -187,6 +190,7 @@ def _with_keys(kind: np.dtype, idf: np.ndarray):
 def _pack(kind: np.dtype, idf: np.ndarray, window: int, with_ids: bool):
     """Fill windows with rests (doc_id, start, doc_tokens, ids), which arrive in the order of their keys."""
 
+    @freeing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Full windows of long documents have the numbers below.
         sequence = 1 << 62 | TaskContext.get().partitionId() << 32
@@ -224,6 +228,7 @@ def _pack(kind: np.dtype, idf: np.ndarray, window: int, with_ids: bool):
 
 
 def _unpacked_ids(kind: np.dtype):
+    @freeing_memory
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 7):
             ids = pa.array([np.frombuffer(value.as_buffer(), kind).astype(np.int32) for value in batch.column(7)], pa.list_(pa.int32()))

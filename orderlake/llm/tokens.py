@@ -58,6 +58,8 @@ class BatchEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # A task has one core, and each thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         added = {token.content: (number, token) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         for content, (_, token) in added.items():
